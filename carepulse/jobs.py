@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carepulse.operators.versions import current_bills, current_stays
 from carepulse.plans import admissions_reports as R
 from carepulse.plans import chart_series as C
+from carepulse.plans import clusters
 from carepulse.plans import quality as Q
 from carepulse.plans import revenue_panels as P
 from carepulse.plans import trends as TR
@@ -194,6 +195,11 @@ def approx_patients_by_month(spark, folder): return TR.approx_patients_by_month(
 def approx_stay_quantiles(spark, folder): return TR.approx_stay_quantiles(_stays(spark, folder))
 
 
+
+def patient_value_clusters(spark, folder):
+    return clusters.patient_value_clusters(P.patient_lifetime_value(_stays(spark, folder), _bills(spark, folder)))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "annotations", "current_bills", "current_stays", "read_table", "read_tables",
-    "INPUT_TABLES", "R", "C", "Q", "P", "TR", "registry", "uploads"}]
+    "INPUT_TABLES", "R", "C", "Q", "P", "TR", "registry", "uploads", "clusters"}]
