@@ -40,9 +40,16 @@ def scaled_quotient(numerator, denominator, decimals: int) -> Column:
 
 
 def ratio(numerator, denominator, decimals: int) -> Column:
-    """n / d rounded half away from zero to ``decimals`` places, as a double."""
-    q = scaled_quotient(numerator, denominator, decimals).cast("double")
-    return q if decimals == 0 else q / F.lit(float(10 ** decimals))
+    """n / d rounded half away from zero to ``decimals`` places, as a double.
+
+    The scaled quotient is divided by 10^decimals in decimal arithmetic (an
+    exact operation) and converted to double once, so the result is the
+    double nearest to the rounded decimal even for very large quotients.
+    """
+    q = scaled_quotient(numerator, denominator, decimals)
+    if decimals == 0:
+        return q.cast("double")
+    return (q.cast(_WIDE) / F.lit(10 ** decimals).cast("decimal(20,0)")).cast("double")
 
 
 def percent(part, whole, decimals: int = 1) -> Column:

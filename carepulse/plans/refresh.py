@@ -127,8 +127,15 @@ MANIFEST_SCHEMA = T.StructType([
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """One CSV folder with a header row; quotes inside values are doubled."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """One CSV folder with a header row; quotes inside values are doubled.
+
+    Values are written exactly: Spark's writer would otherwise trim the
+    blanks around text, and padded spellings are data here.
+    """
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+     .csv(path))
 
 
 def _in_parallel(tasks: list[Callable[[], tuple]], parallelism: int) -> list[tuple]:
