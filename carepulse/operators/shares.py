@@ -1,9 +1,9 @@
 """Shares of a total and growth against the previous row.
 
 A share needs the grand total next to every group. Instead of a window with
-no partition (which moves all rows into one task), the total is a one-row
-global aggregate, computed with partial aggregation on every partition and
-broadcast back: one row is a proven size bound.
+no partition (which moves all rows into one task), the total is a scalar
+subquery: a global aggregate computed once, with partial aggregation on every
+partition, whose single value is handed to every task as a constant.
 """
 
 from __future__ import annotations
@@ -16,8 +16,7 @@ from carepulse.functions.rounding import percent
 
 def with_total(df: DataFrame, column: str, total_name: str) -> DataFrame:
     """Attach ``sum(column)`` over all rows as ``total_name``."""
-    total = df.agg(F.sum(column).alias(total_name))
-    return df.crossJoin(F.broadcast(total))
+    return df.withColumn(total_name, df.agg(F.sum(column)).scalar())
 
 
 def with_share(df: DataFrame, column: str, share_name: str, decimals: int = 1) -> DataFrame:

@@ -232,9 +232,15 @@ def branch_emergency_dense_rank(stays: DataFrame) -> DataFrame:
     return branch_emergency_rank(stays, dense=True)
 
 
-def _global_los(stays: DataFrame) -> DataFrame:
-    """One row: sum and count of non-null stay lengths over all stays."""
-    return stays.agg(F.sum(LOS).alias("__g_sum"), F.count(LOS).alias("__g_n"))
+def _with_global_los(df: DataFrame, stays: DataFrame) -> DataFrame:
+    """Attach the sum and count of non-null stay lengths over all stays.
+
+    Both are scalar subqueries over one global aggregate, which Spark merges
+    and runs once.
+    """
+    overall = stays.agg(F.sum(LOS).alias("s"), F.count(LOS).alias("n"))
+    return (df.withColumn("__g_sum", overall.select("s").scalar())
+            .withColumn("__g_n", overall.select("n").scalar()))
 
 
 def _above_average(stays: DataFrame, key: str, compare_rounded_global: bool) -> DataFrame:
@@ -247,7 +253,7 @@ def _above_average(stays: DataFrame, key: str, compare_rounded_global: bool) ->
     groups = stays.groupBy(key).agg(
         M.rows().alias("admissions"), F.sum(LOS).alias("__sum"), F.count(LOS).alias("__n"),
         F.max(LOS).alias("max_los"))
-    g = groups.crossJoin(F.broadcast(_global_los(stays)))
+    g = _with_global_los(groups, stays)
     q = scaled_quotient(F.col("__sum"), F.col("__n"), 2)
     wide = "decimal(38,0)"
     if compare_rounded_global:
