@@ -94,6 +94,7 @@ def department_scorecard(spark, folder): return P.department_scorecard(_stays(sp
 def diagnosis_revenue(spark, folder): return P.diagnosis_revenue(_stays(spark, folder), _bills(spark, folder))
 def room_revenue(spark, folder): return P.room_revenue(_stays(spark, folder), _bills(spark, folder))
 def payment_mix(spark, folder): return P.payment_mix(_bills(spark, folder))
+def unpaid_bill_ageing(spark, folder): return P.unpaid_bill_ageing(_stays(spark, folder), _bills(spark, folder))
 def referral_revenue(spark, folder): return P.referral_revenue(_stays(spark, folder), _bills(spark, folder))
 
 

@@ -228,6 +228,34 @@ def payment_mix(bills: DataFrame) -> DataFrame:
         F.desc("net"), "payment_method", "payment_status")
 
 
+UNPAID_STATUSES = ("Pending", "Partial")
+
+
+def unpaid_bill_ageing(stays: DataFrame, bills: DataFrame) -> DataFrame:
+    """Open current bills per branch, payment method and age bucket.
+
+    A bill is open when its status is Pending or Partial. Its age is counted
+    in days from its billing day to the last billing day in the table, so the
+    report is reproducible for a given snapshot. Buckets: 0-30, 31-60, 61-90,
+    91+ days, and unknown without a billing time. Bills whose stay is not in
+    admissions are kept with a null ``branch_id``.
+    """
+    last_day = bills.agg(F.max("billed_at")).scalar()
+    age = F.col("age_days")
+    bucket = (F.when(age.isNull(), "unknown").when(age <= 30, "0-30").when(age <= 60, "31-60")
+              .when(age <= 90, "61-90").otherwise("91+"))
+    open_bills = (bills.where(F.col("payment_status").isin(*UNPAID_STATUSES))
+                  .join(stays.select("admission_id", "branch_id"), "admission_id", "left")
+                  .withColumn("age_days", F.datediff(F.to_date(last_day), F.to_date("billed_at")))
+                  .withColumn("age_bucket", bucket))
+    order = F.array_position(F.array(*[F.lit(b) for b in ("0-30", "31-60", "61-90", "91+", "unknown")]),
+                             F.col("age_bucket"))
+    return (open_bills.groupBy("branch_id", "payment_method", "age_bucket")
+            .agg(M.rows().alias("bills"), *_money(("net", NET), ("out_of_pocket", OOP)),
+                 F.max("age_days").alias("oldest_days"))
+            .orderBy(F.asc_nulls_last("branch_id"), F.asc_nulls_last("payment_method"), order))
+
+
 def referral_revenue(stays: DataFrame, bills: DataFrame) -> DataFrame:
     """Volume, revenue, stay and executive-room share per referral source."""
     card = (billed_stays(stays, bills).where(F.col("referral_source").isNotNull())
