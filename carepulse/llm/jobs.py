@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.llm import exact_copies as copies
-from carepulse.llm import quality_rules, source_mixing, url_rules
+from carepulse.llm import language_tags, quality_ranking, quality_rules, source_mixing, toxicity, url_rules
+from carepulse.llm.samples import fold
 from carepulse.sources.tables import read_table
 
 #: The standing URL rules: verdict and host/path prefix.
@@ -22,6 +23,30 @@ def in_snapshot(doc_id: Column) -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(2)) == 0
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document. A fifth of the ids is held out from training."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    model = toxicity.train_toxicity(docs, labels.where(~held_out))
+    return toxicity.score_toxicity(docs, model).withColumn("held_out", held_out)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document. A fifth of the ids is held out from training."""
+    docs = read_table(spark, folder, "documents")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    model = language_tags.train_languages(docs, docs.select("doc_id", "lang").where(~held_out))
+    return language_tags.predict_languages(docs, model).withColumn("held_out", held_out)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document. A third of the ids is held out from training."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = fold(F.col("doc_id"), 3) == 1
+    model = quality_ranking.train_quality(docs, labels.where(~held_out))
+    return quality_ranking.score_quality(docs, model).withColumn("held_out", held_out)
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy that stays, its group's size and its text digest."""
     docs = read_table(spark, folder, "documents")
