@@ -6,14 +6,19 @@ Every job has the signature ``job(spark, folder) -> DataFrame`` where
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.llm import exact_copies as copies
-from carepulse.llm import language_tags, quality_ranking, quality_rules, source_mixing, toxicity, url_rules
+from carepulse.llm import byte_pairs, language_tags, quality_ranking, quality_rules, source_mixing, toxicity, url_rules
 from carepulse.llm.samples import fold
 from carepulse.sources.tables import read_table
 
+#: Rank file of the tokenizer that the corpus is encoded with.
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+
 #: The standing URL rules: verdict and host/path prefix.
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
@@ -58,6 +63,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return source_mixing.mix_sources(read_table(spark, folder, "documents"), weights=(5, 2, 1), most=3.0)
 
 
+def token_ids(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Number of tokens of every document, with digests of its ids and of the text decoded from them.
+
+    ``tokenizer_folder`` holds the rank file, and defaults to ``TOKENIZER_DIR``.
+    """
+    ranks = byte_pairs.load_ranks(os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
+    encoded = byte_pairs.encode_documents(read_table(spark, folder, "documents"), ranks)
+    return byte_pairs.token_digests(byte_pairs.decode_documents(encoded, ranks))
+
+
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's rule measurements and verdict, and whether it fails the two base rules."""
     ledger = quality_rules.apply_policy(quality_rules.rule_ledger(read_table(spark, folder, "documents")), "v2")

@@ -28,19 +28,24 @@ class Words(NamedTuple):
     counts: np.ndarray  # words per text
 
 
+def cut(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch whose row sizes sum to about ``most``, with one row at least."""
+    ends = np.cumsum(sizes.astype(np.int64))
+    first = 0
+    while first < batch.num_rows:
+        done = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, done + most, side="right")))
+        yield batch.slice(first, last - first)
+        first = last
+
+
 def steps(batches: Iterable[pa.RecordBatch], text: str = "text",
           step_bytes: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches cut into slices of about ``step_bytes`` of text, with null texts as empty."""
     for batch in batches:
         at = batch.schema.get_field_index(text)
         batch = batch.set_column(at, text, pc.fill_null(batch.column(at), ""))
-        ends = np.cumsum(pc.binary_length(batch.column(at)).to_numpy(zero_copy_only=False).astype(np.int64))
-        first = 0
-        while first < batch.num_rows:
-            done = ends[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(ends, done + step_bytes, side="right")))
-            yield batch.slice(first, last - first)
-            first = last
+        yield from cut(batch, pc.binary_length(batch.column(at)).to_numpy(zero_copy_only=False), step_bytes)
 
 
 def split_words(texts: pa.Array) -> Words:
