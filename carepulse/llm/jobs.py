@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.llm import exact_copies as copies
-from carepulse.llm import byte_pairs, language_tags, quality_ranking, quality_rules, source_mixing, toxicity, url_rules
+from carepulse.llm import byte_pairs, language_tags, near_copies, quality_ranking, quality_rules, source_mixing, toxicity, url_rules
 from carepulse.llm.samples import fold
 from carepulse.sources.tables import read_table
 
@@ -36,6 +36,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).withColumn("held_out", held_out)
 
 
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of every document among texts that share 85 of 100 runs of four words."""
+    return near_copies.near_copies(read_table(spark, folder, "documents"), width=4, percent=85)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document. A fifth of the ids is held out from training."""
     docs = read_table(spark, folder, "documents")
