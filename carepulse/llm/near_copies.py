@@ -8,10 +8,14 @@ are compared in full. Both orders put common tokens last, by counts over the
 whole corpus, so that a passage many documents quote makes no candidates. They
 differ in how they shuffle tokens that are about as common.
 
-Classes need no list of all pairs. First, all texts of a token are compared
-with one of them only, which settles groups of copies however large they are.
-Then texts that share a token but are still in different classes are compared
-with each other.
+A cheap test comes before that. Sets that differ in d tokens differ in at most
+d of the parities of their token counts by hash cell, and the parities of a set
+fit in 128 bytes.
+
+Classes need no list of all pairs. In a few rounds, all texts of a token are
+compared with one of them only, which settles groups of copies however large
+they are. Then texts that share a token but are still in different classes are
+compared with each other.
 """
 
 from __future__ import annotations
@@ -35,6 +39,13 @@ COUNT_BITS = 21
 #: The filter that tells which texts are candidates has two to this number of bits.
 FILTER_BITS = 23
 
+#: Parities kept per set, 64 to a number.
+PARITIES = 1024
+#: Rounds that compare the texts of a token with one of them.
+ROUNDS = 3
+#: Most texts of a token that are paired by a join, and texts in a block of a commoner one.
+JOINED, BLOCK = 20, 2000
+
 ORDERS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))
 
 
@@ -67,7 +78,7 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def common_levels(docs: DataFrame, width: int) -> np.ndarray:
-    """How common the tokens of each cell are: 0 for ordinary ones, more for each doubling.
+    """How common the tokens of each cell are: 0 up to the mean, then more for each standard deviation.
 
     Every task counts its tokens by cell, and the tables are added up in a tree.
     """
@@ -90,9 +101,9 @@ def common_levels(docs: DataFrame, width: int) -> np.ndarray:
               .treeAggregate(None, add, add, depth=3))
     if counts is None:
         return np.zeros(1 << COUNT_BITS, dtype=np.uint8)
-    mean = counts.mean()
-    over = counts - (mean + 4 * math.sqrt(mean) + 4)
-    return np.where(over > 0, 1 + np.log2(np.maximum(over, 1)), 0).astype(np.uint8)
+    # Cells differ by chance alone. Far above that, a level is a doubling.
+    over = (counts - counts.mean()) / (math.sqrt(counts.mean()) + 1)
+    return np.where(over > 4, 3 + np.log2(np.maximum(over, 1)), np.ceil(np.maximum(over, 0))).astype(np.uint8)
 
 
 def _prefix(text: np.ndarray, run: np.ndarray, level: np.ndarray, factor: np.uint64, keep: np.ndarray
@@ -106,7 +117,7 @@ def _prefix(text: np.ndarray, run: np.ndarray, level: np.ndarray, factor: np.uin
 
 
 def first_tokens(docs: DataFrame, width: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """Per row: doc_id, size and a digest of its token set, and its first tokens in both orders.
+    """Per row: doc_id, size, digest and parities of its token set, and its first tokens in both orders.
 
     Of n tokens, n - ceil(n * percent / 100) + 1 are enough for a set that
     similar to share one.
@@ -124,10 +135,11 @@ def first_tokens(docs: DataFrame, width: int, percent: int, levels: np.ndarray)
                 lists.append(pa.ListArray.from_arrays(pa.array(ends, type=pa.int32()), pa.array(tokens.view(np.int64))))
             yield pa.record_batch({"doc_id": step.column("doc_id"), "n": n.astype(np.int64),
                                    "digest": _digests(run, n),
+                                   "parities": _parities(text, run, step.num_rows),
                                    "first": lists[0], "second": lists[1]})
 
     return docs.select("doc_id", "text").mapInArrow(
-        cut_sets, "doc_id long, n long, digest long, first array<long>, second array<long>")
+        cut_sets, "doc_id long, n long, digest long, parities array<long>, first array<long>, second array<long>")
 
 
 def _digests(run: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -136,6 +148,14 @@ def _digests(run: np.ndarray, n: np.ndarray) -> np.ndarray:
     return np.where(n > 0, summed, np.uint64(0)).view(np.int64)
 
 
+def _parities(text: np.ndarray, run: np.ndarray, n_texts: int) -> pa.Array:
+    """Per text, whether each of ``PARITIES`` hash cells holds an odd number of its tokens."""
+    cell = (_mix(run, ORDERS[1]) >> np.uint64(20)).astype(np.int64) % PARITIES
+    odd = (np.bincount(text * PARITIES + cell, minlength=n_texts * PARITIES) & 1).astype(np.uint8)
+    packed = np.packbits(odd).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(n_texts + 1) * (PARITIES // 64), type=pa.int32()), pa.array(packed))
+
+
 def _distinct(text: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct tokens."""
     order = np.lexsort((run, text))
@@ -190,25 +210,66 @@ def _token_sets(docs: DataFrame, width: int, wanted: np.ndarray) -> DataFrame:
 def _linked(pairs: DataFrame, rows: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of rows whose token sets are similar enough."""
 
-    def side(name: str) -> DataFrame:
-        return rows.select(F.col("node").alias(name), F.col("doc_id").alias(f"{name}_id"), F.col("n").alias(f"{name}_n"),
-                           F.col("digest").alias(f"{name}_digest"), F.col("second").alias(f"{name}_second"))
-
-    same = (F.col("a_n") == F.col("b_n")) & (F.col("a_digest") == F.col("b_digest"))
-    close = (pairs.join(side("a"), "a").join(side("b"), "b")
-             .where(100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
-             .where(same | F.arrays_overlap("a_second", "b_second"))
-             .select("a", "b", "a_id", "b_id", "a_n", "b_n", "a_digest", "b_digest", same.alias("same")).checkpoint())
-    open_pairs = close.where("NOT same")
-    sets = _token_sets(docs, width, _candidate_filter(open_pairs))
+    def side(name: str, *columns: str) -> DataFrame:
+        return rows.select(F.col("node").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
+
+    apart = F.aggregate(F.zip_with("a_parities", "b_parities", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
+                        lambda total, x: total + x)
+    # With d tokens in one set only, the similarity is at most (a_n + b_n - d) / (a_n + b_n + d).
+    alike = (100 + percent) * apart <= (100 - percent) * (F.col("a_n") + F.col("b_n"))
+    told = ("doc_id", "n", "digest")
+    near = (pairs.join(side("a", *told, "parities"), "a").join(side("b", *told, "parities"), "b").where(alike)
+            .drop("a_parities", "b_parities"))
+    close = (near.join(side("a", "second"), "a").join(side("b", "second"), "b")
+             .where(F.arrays_overlap("a_second", "b_second"))
+             .select("a", "b", F.col("a_doc_id").alias("a_id"), F.col("b_doc_id").alias("b_id"), "a_n", "b_n",
+                     "a_digest", "b_digest").checkpoint())
+    sets = _token_sets(docs, width, _candidate_filter(close))
     one = sets.select(F.col("id").alias("i"), F.col("digest").alias("a_digest"), F.col("tokens").alias("a_tokens"))
     other = sets.select(F.col("id").alias("j"), F.col("digest").alias("b_digest"), F.col("tokens").alias("b_tokens"))
     shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
-    compared = (open_pairs.join(one, ["a_digest"]).where(F.col("a_id").eqNullSafe(F.col("i")))
+    compared = (close.join(one, ["a_digest"]).where(F.col("a_id").eqNullSafe(F.col("i")))
                 .join(other, ["b_digest"]).where(F.col("b_id").eqNullSafe(F.col("j")))
                 .withColumn("shared", shared)
                 .where(100 * F.col("shared") >= percent * (F.col("a_n") + F.col("b_n") - F.col("shared"))))
-    return close.where("same").select("a", "b").unionByName(compared.select("a", "b")).checkpoint()
+    return compared.select("a", "b").distinct().checkpoint()
+
+
+def _crossing_pairs(tokens: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of texts that share a token, are in different classes and may be similar enough.
+
+    The few texts of a rare token are paired by a join. A common token's texts
+    are cut into blocks, and one task compares the parities of two blocks. It
+    returns the pairs that pass, so rejected ones never become rows.
+    """
+    sized = tokens.join(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("size")), "token")
+    few = sized.where(F.col("size") <= JOINED)
+    a, b = (few.select("token", *[F.col(c).alias(f"{name}_{c}") for c in ("node", "n", "root")]) for name in "ab")
+    joined = (a.join(b, "token").where("a_node < b_node AND a_root <> b_root")
+              .where(100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
+              .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")))
+    blocks = F.ceil(F.col("size") / BLOCK)
+    own = F.pmod(F.xxhash64("node"), blocks)
+    dealt = (sized.where(F.col("size") > JOINED).withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+             .select("token", "node", "n", "root", "own", F.least("own", "other").alias("low"),
+                     F.greatest("own", "other").alias("high")).join(parities, "node"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        node, n, root, block = (group.column(c).to_numpy() for c in ("node", "n", "root", "own"))
+        bits = np.stack([np.asarray(x) for x in group.column("parities").to_pylist()]).astype(np.int64).view(np.uint64)
+        low, high = group.column("low")[0].as_py(), group.column("high")[0].as_py()
+        others = np.flatnonzero(block == high)
+        found_a, found_b = [], []
+        for i in np.flatnonzero(block == low):
+            apart = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
+            alike = ((100 + percent) * apart <= (100 - percent) * (n[others] + n[i])) & (root[others] != root[i])
+            hit = others[alike & ((node[others] > node[i]) | (low != high))]
+            found_a.append(np.minimum(node[hit], node[i]))
+            found_b.append(np.maximum(node[hit], node[i]))
+        return pa.table({"a": np.concatenate(found_a or [node[:0]]), "b": np.concatenate(found_b or [node[:0]])})
+
+    return joined.unionByName(dealt.groupBy("token", "low", "high").applyInArrow(compare, "a long, b long")).distinct()
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -226,21 +287,30 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     rows = (first_tokens(docs, width, percent, common_levels(docs, width))
             .withColumn("node", F.monotonically_increasing_id()).checkpoint())
     group = Window.partitionBy("token")
-    tokens = (rows.select(F.explode("first").alias("token"), "node", "n")
-              .withColumn("pivot", F.min("node").over(group)).withColumn("size", F.count(F.lit(1)).over(group))
-              .where("size > 1").select("token", "node", "n", "pivot").checkpoint())
-    links = _linked(tokens.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct(),
-                    rows, docs, width, percent)
-    settled = connected_components(links)
-    # Groups that still hold several classes: their other members may link without the pivot.
-    classed = (tokens.where("node <> pivot").join(settled, "node", "left")
-               .select("token", "node", "n", F.coalesce("root", "node").alias("root")))
-    mixed = classed.groupBy("token").agg((F.min("root") != F.max("root")).alias("mixed")).where("mixed").select("token")
-    left = classed.join(mixed, "token", "left_semi")
-    a, b = (left.select("token", *[F.col(c).alias(f"{name}_{c}") for c in ("node", "n", "root")]) for name in "ab")
-    crossing = (a.join(b, "token").where("a_node < b_node AND a_root <> b_root")
-                .where(100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
-                .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
+    alike = 100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")
+    # Equal sets link at once, and only one text of each goes on.
+    shape = ["n", "digest", F.xxhash64("parities").alias("check")]
+    kinds = rows.where("n > 0").select("node", *shape)
+    links = (kinds.join(kinds.groupBy("n", "digest", "check").agg(F.min("node").alias("a")), ["n", "digest", "check"])
+             .where("node <> a").select("a", F.col("node").alias("b")).checkpoint())
+    tokens = (rows.select("first", "node", "n").join(links.select(F.col("b").alias("node")), "node", "left_anti")
+              .select(F.explode("first").alias("token"), "node", "n", F.col("node").alias("root")))
+    for turn in range(ROUNDS):
+        # One text of each token is compared with the others that are not in its class yet.
+        pivot = F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "n", "root")).over(group)
+        mixed = F.min("root").over(group) != F.max("root").over(group)
+        tokens = (tokens.withColumn("pivot", pivot).withColumn("mixed", mixed).where("mixed")
+                  .select("token", "node", "n", "root", "pivot").checkpoint())
+        stars = (tokens.where("root <> pivot.root")
+                 .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b"),
+                         F.col("pivot.n").alias("a_n"), F.col("n").alias("b_n")).where(alike).select("a", "b").distinct())
+        links = links.unionByName(_linked(stars, rows, docs, width, percent))
+        classes = connected_components(links)
+        tokens = (tokens.select("token", "node", "n").join(classes, "node", "left")
+                  .select("token", "node", "n", F.coalesce("root", "node").alias("root")))
+    still = tokens.groupBy("token").agg((F.min("root") != F.max("root")).alias("mixed")).where("mixed").select("token")
+    left = tokens.join(still, "token", "left_semi")
+    crossing = _crossing_pairs(left, rows.select("node", "parities"), percent)
     final = connected_components(links.unionByName(_linked(crossing, rows, docs, width, percent)))
     named = rows.select("doc_id", "n", "node").join(final, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
