@@ -198,13 +198,15 @@ def drop_exact_copies(docs: DataFrame, in_snapshot: Column, id_col: str = "doc_i
     """
     found = exact_copies(docs, in_snapshot, id_col, text_col)
     # Only ids of groups can name a row to drop. ``again`` marks kept ids that several rows share.
-    marks = (found.where("group_size > 1").groupBy(F.col("doc_id").alias("_copy_id"), F.col("text_sha256").alias("_sha"))
-             .agg(F.max("kept").alias("_kept"), (F.count(F.lit(1)) > 1).alias("_again")).checkpoint())
-    sha = F.sha2(F.coalesce(docs[text_col], F.lit("")), 256)
-    joined = docs.join(marks, docs[id_col].eqNullSafe(marks["_copy_id"]) & (sha == marks["_sha"]), "left")
-    once = joined.where("_kept IS NULL OR (_kept AND NOT _again)").select(*[docs[c] for c in docs.columns])
-    again = joined.where("_kept AND _again")
-    first = (again.withColumn("_nth", F.row_number().over(Window.partitionBy("_copy_id", "_sha").orderBy("_sha")))
-             .where("_nth = 1").select(*[docs[c] for c in docs.columns]))
+    marks = (found.where("group_size > 1").groupBy(F.col("doc_id").alias("copy_id"),
+                                                     F.col("text_sha256").alias("copy_sha"))
+             .agg(F.max("kept").alias("any_kept"), (F.count(F.lit(1)) > 1).alias("again")).checkpoint())
+    # The rows travel as one column, so that no name of theirs can clash with the marks.
+    rows = docs.select(F.struct(*docs.columns).alias("whole"), F.col(id_col).alias("id"),
+                       F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256).alias("sha"))
+    joined = rows.join(marks, F.col("id").eqNullSafe(F.col("copy_id")) & (F.col("sha") == F.col("copy_sha")), "left")
+    once = joined.where("any_kept IS NULL OR (any_kept AND NOT again)").select("whole.*")
+    first = (joined.where("any_kept AND again")
+             .withColumn("nth", F.row_number().over(Window.partitionBy("copy_id", "copy_sha").orderBy("sha")))
+             .where("nth = 1").select("whole.*"))
     return once.unionByName(first)
-

@@ -74,8 +74,7 @@ def token_ids(spark: SparkSession, folder: str, tokenizer_folder: str | None = N
     ``tokenizer_folder`` holds the rank file, and defaults to ``TOKENIZER_DIR``.
     """
     ranks = byte_pairs.load_ranks(os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    encoded = byte_pairs.encode_documents(read_table(spark, folder, "documents"), ranks)
-    return byte_pairs.token_digests(byte_pairs.decode_documents(encoded, ranks))
+    return byte_pairs.token_digests(byte_pairs.encode_documents(read_table(spark, folder, "documents"), ranks))
 
 
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:

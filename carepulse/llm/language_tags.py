@@ -11,7 +11,7 @@ with the largest sum over its words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,11 +19,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carepulse.llm.samples import labelled_sample
 from carepulse.llm.words import split_words, steps, word_grams
 
 UNKNOWN = "und"
+#: Name of the copy of the text that is tagged, with nulls as empty.
+WHOLE_TEXT = "_whole_text"
 #: N-gram lengths. With a space at each end of a word, they hold its affixes of one to three characters too.
 ORDERS = (2, 3, 4)
 FEATURE_BITS = 16
@@ -163,20 +166,30 @@ def _tag(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]
     return np.where(n > 0, sums.argmax(axis=1), -1), sums.max(axis=1) / np.maximum(n, 1)
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The language of every row's whole text: doc_id, lang_pred, score from 0 to 1.
+def tag_documents(docs: DataFrame, model: LanguageModel, keep: Sequence[str] | None = None) -> DataFrame:
+    """``docs`` with its columns (or those in ``keep``), and lang_pred and score from 0 to 1 for every whole text.
 
     The score is the mean chance of that language over the words with a
     letter. A text that is null or has no letter gets ``und`` and 0, and so
     does every text if the model knows no language. Equal sums go to the first
-    language by name. Repeated rows are tagged each. Extra columns are ignored.
+    language by name. Repeated rows are tagged each. Columns of ``docs`` with
+    the names of the two results are replaced.
     """
+    kept = [c for c in keep or docs.columns if c not in ("lang_pred", "score")]
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pa.array([*model.languages, UNKNOWN], type=pa.string())
-        for step in steps(batches):
-            at, score = _tag(step.column("text"), model)
-            yield pa.record_batch({"doc_id": step.column("doc_id"), "lang_pred": names.take(pa.array(at % len(names))),
-                                   "score": np.minimum(score, 1.0)})
+        for step in steps(batches, text=WHOLE_TEXT):
+            at, score = _tag(step.column(WHOLE_TEXT), model)
+            yield pa.RecordBatch.from_arrays(
+                [*[step.column(c) for c in kept], names.take(pa.array(at % len(names))), pa.array(np.minimum(score, 1.0))],
+                names=[*kept, "lang_pred", "score"])
+
+    schema = T.StructType([*[docs.schema[c] for c in kept], T.StructField("lang_pred", T.StringType()),
+                           T.StructField("score", T.DoubleType())])
+    return docs.select(*kept, F.col("text").alias(WHOLE_TEXT)).mapInArrow(tag, schema)
 
-    return docs.select("doc_id", "text").mapInArrow(tag, "doc_id long, lang_pred string, score double")
+
+def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The language of every row's whole text, as ``tag_documents`` tells it: doc_id, lang_pred, score."""
+    return tag_documents(docs, model, keep=["doc_id"])

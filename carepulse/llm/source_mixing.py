@@ -110,11 +110,10 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most:
     """``docs`` with all its columns, each row as often as the mix takes it."""
     sized = docs.select(F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
                         F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("key"))
-    plan = mixing_plan(sized, weights, most, seeds).select(
-        F.col("of").alias("_mix_of"), F.col("whole").alias("_mix_whole"), F.col("chance").alias("_mix_chance"),
-        F.col("seed").alias("_mix_seed"))
-    key = F.coalesce(docs[id_col].cast("string"), F.lit(""))
-    copies = F.col("_mix_whole") + (_draw(key, F.col("_mix_seed")) < F.col("_mix_chance")).cast("long")
-    return (docs.join(plan, docs[source_col].eqNullSafe(plan["_mix_of"]))
-            .withColumn("_mix_copy", F.explode(F.array_repeat(F.lit(1), copies.cast("int"))))
-            .select(*[docs[c] for c in docs.columns]))
+    plan = mixing_plan(sized, weights, most, seeds)
+    # The rows travel as one column, so that no name of theirs can clash with the plan.
+    rows = docs.select(F.struct(*docs.columns).alias("document"), F.col(source_col).alias("source"),
+                       F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("key"))
+    copies = F.col("whole") + (_draw(F.col("key"), F.col("seed")) < F.col("chance")).cast("long")
+    return (rows.join(plan, F.col("source").eqNullSafe(F.col("of")))
+            .select("document", F.explode(F.array_repeat(F.lit(1), copies.cast("int")))).select("document.*"))
