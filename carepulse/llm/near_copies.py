@@ -41,8 +41,10 @@ FILTER_BITS = 23
 
 #: Parities kept per set, 64 to a number.
 PARITIES = 1024
+#: Text that one step cuts into tokens, in bytes.
+STEP = 1 << 20
 #: Rounds that compare the texts of a token with one of them.
-ROUNDS = 3
+ROUNDS = 2
 #: Most texts of a token that are paired by a join, and texts in a block of a commoner one.
 JOINED, BLOCK = 20, 2000
 
@@ -85,7 +87,7 @@ def common_levels(docs: DataFrame, width: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(1 << COUNT_BITS, dtype=np.int64)
-        for step in steps(batches):
+        for step in steps(batches, step_bytes=STEP):
             _, run = shingle_hashes(step.column("text"), width)
             cells += np.bincount((run >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(cells))
         # One task's count stops at 255, which is common enough to tell.
@@ -124,7 +126,7 @@ def first_tokens(docs: DataFrame, width: int, percent: int, levels: np.ndarray)
     """
 
     def cut_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for step in steps(batches):
+        for step in steps(batches, step_bytes=STEP):
             text, run = _distinct(*shingle_hashes(step.column("text"), width))
             n = np.bincount(text, minlength=step.num_rows)
             keep = np.where(n > 0, n - -(-n * percent // 100) + 1, 0)
@@ -196,7 +198,8 @@ def _token_sets(docs: DataFrame, width: int, wanted: np.ndarray) -> DataFrame:
     def cut_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cell = _id_cells(batch.column("doc_id"))
-            for step in steps([batch.filter(pa.array((wanted[cell >> 3] >> (7 - (cell & 7)) & 1).astype(bool)))]):
+            chosen = batch.filter(pa.array((wanted[cell >> 3] >> (7 - (cell & 7)) & 1).astype(bool)))
+            for step in steps([chosen], step_bytes=STEP):
                 text, run = _distinct(*shingle_hashes(step.column("text"), width))
                 n = np.bincount(text, minlength=step.num_rows)
                 yield pa.record_batch({

@@ -45,7 +45,8 @@ def steps(batches: Iterable[pa.RecordBatch], text: str = "text",
     for batch in batches:
         at = batch.schema.get_field_index(text)
         batch = batch.set_column(at, text, pc.fill_null(batch.column(at), ""))
-        yield from cut(batch, pc.binary_length(batch.column(at)).to_numpy(zero_copy_only=False), step_bytes)
+        # A row weighs something even if its text is empty.
+        yield from cut(batch, pc.binary_length(batch.column(at)).to_numpy(zero_copy_only=False) + 256, step_bytes)
 
 
 def split_words(texts: pa.Array) -> Words:
