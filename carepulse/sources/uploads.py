@@ -33,8 +33,8 @@ UPLOAD_COLUMNS = (
 ID_COLUMNS = UPLOAD_COLUMNS[:5]
 TEXT_COLUMNS = UPLOAD_COLUMNS[8:]
 
-# One CSV field after the start of the line or a comma: quoted, or unquoted without quotes.
-_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+# One CSV field after a comma: quoted, or unquoted without quotes. Possessive, so that length costs no stack.
+_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 _INTEGER = r"^-?[0-9]+$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -54,7 +54,8 @@ def _unquote(field: Column) -> Column:
 
 def _split(text: Column) -> tuple[Column, Column]:
     """(fields with quotes removed, true when the whole line was consumed)."""
-    raw = F.regexp_extract_all(text, F.lit(_FIELD_PATTERN), 1)
+    # A comma before the first field too, so that an empty one counts.
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD_PATTERN), 1)
     complete = F.concat_ws(",", raw) == text
     return F.transform(raw, _unquote), complete
 

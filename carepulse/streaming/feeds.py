@@ -16,6 +16,7 @@ Readers (``read_*``) resolve the batch outputs into the final table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,8 +65,10 @@ def _read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
     path = f"{folder.rstrip('/')}"
     try:
         df = spark.read.schema(schema).parquet(path)
-    except Exception:  # nothing written yet
-        return spark.createDataFrame([], schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)  # nothing written yet
     return df.select(*schema.fieldNames())
 
 

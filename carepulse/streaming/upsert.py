@@ -3,9 +3,9 @@
 The table is a folder of versions, ``<table>/v=<n>``, each a complete copy
 of the current rows. A merge reads the newest version, unions the new rows,
 keeps the latest row per key (``latest_versions``) and writes version n + 1.
-Spark's output committer only makes a version visible once its write job
-has committed, so readers never see half a merge, and a failed merge can
-simply be run again.
+A version counts once its ``_SUCCESS`` file is there, which Spark writes when
+the whole job has committed. So readers never see half a merge, and a failed
+merge can simply be run again: it overwrites what the failed one left.
 
 Because "latest per key" is associative, commutative and idempotent,
 merging the same rows twice, or batches in another order, gives the same
@@ -15,34 +15,29 @@ left to the table's owner.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carepulse.operators.versions import latest_versions
 
 
-def _versions(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table.rstrip("/"))
-    except Exception:  # no version written yet
-        return None
-
-
 def latest_version_number(spark: SparkSession, table: str) -> int | None:
     """The newest committed version number, or None for an empty table."""
-    versions = _versions(spark, table)
-    if versions is None or "v" not in versions.columns:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(table)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
         return None
-    row = versions.select(F.max("v").alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
+    versions = [s.getPath() for s in files.listStatus(folder) if re.fullmatch(r"v=\d+", s.getPath().getName())]
+    committed = [int(v.getName()[2:]) for v in versions
+                 if files.exists(spark._jvm.org.apache.hadoop.fs.Path(v, "_SUCCESS"))]
+    return max(committed, default=None)
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest version of the table, without the version column."""
+    """The newest committed version of the table. A version that can't be read is an error."""
     number = latest_version_number(spark, table)
-    if number is None:
-        return None
-    return _versions(spark, table).where(F.col("v") == number).drop("v")
+    return None if number is None else spark.read.parquet(f"{table.rstrip('/')}/v={number}")
 
 
 def merge_into_current(spark: SparkSession, table: str, updates: DataFrame, key: str, order: str) -> int:

@@ -138,3 +138,18 @@ def test_file_report_counts(spark, sf001):
     total = report.agg(F.sum("accepted"), F.sum("rejected")).first()
     assert total[1] == uploads.upload_quarantine(lines).count()
     assert total[0] >= uploads.load_admission_uploads(lines).count()
+
+
+def test_empty_first_field_and_long_quoted_field(spark):
+    """Made-up upload lines: the header starts with discharge_date, which is empty for a patient still admitted."""
+    from carepulse.sources import uploads
+
+    order = ["discharge_date", *[c for c in uploads.UPLOAD_COLUMNS if c != "discharge_date"]]
+    long_text = "x,y" * 40_000
+    lines = [",".join(order), f',1,2,3,4,5,2025-01-02,3,Walk-in,"{long_text}",Deluxe,"a ""b"""', ",,2,3,4,5,2025-01-02,3,,,,"]
+    df = spark.createDataFrame([("f.csv", k + 1, line) for k, line in enumerate(lines)],
+                               "file_name string, line_no long, line string")
+    row = uploads.load_admission_uploads(df).collect()
+    assert [(r["admission_id"], r["discharge_date"], r["diagnosis_group"], r["referral_source"]) for r in row] == [
+        (1, None, long_text, 'a "b"')]
+    assert [r["reason"] for r in uploads.upload_quarantine(df).collect()] == ["bad_id"]
