@@ -21,7 +21,7 @@ compared with each other.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -79,10 +79,31 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     return words.text[at], run
 
 
+def _merged(tables: DataFrame, merge: Callable[[np.ndarray, np.ndarray], np.ndarray], kind: type) -> np.ndarray | None:
+    """One table out of the one that each task made, in two steps with a shuffle before each.
+
+    A task holds the merged table and one other. None if there were no tasks.
+    """
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for cells in batch.column(0):
+                more = np.frombuffer(cells.as_buffer(), dtype=kind)
+                total = more.copy() if total is None else merge(total, more)
+        if total is not None:
+            yield pa.record_batch({"cells": pa.array([total.tobytes()], type=pa.binary())})
+
+    several = max(8, int(tables.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 8)
+    row = (tables.repartition(several).mapInArrow(fold, "cells binary")
+           .repartition(1).mapInArrow(fold, "cells binary").first())
+    return None if row is None else np.frombuffer(row["cells"], dtype=kind)
+
+
 def common_levels(docs: DataFrame, width: int) -> np.ndarray:
     """How common the tokens of each cell are: 0 up to the mean, then more for each standard deviation.
 
-    Every task counts its tokens by cell, and the tables are added up in a tree.
+    Every task counts its tokens by cell, and the tables are added up.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,16 +112,9 @@ def common_levels(docs: DataFrame, width: int) -> np.ndarray:
             _, run = shingle_hashes(step.column("text"), width)
             cells += np.bincount((run >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(cells))
         # One task's count stops at 255, which is common enough to tell.
-        yield pa.record_batch({"cells": pa.array([np.minimum(cells, 255).astype(np.uint8).tobytes()])})
+        yield pa.record_batch({"cells": pa.array([np.minimum(cells, 255).astype(np.uint32).tobytes()])})
 
-    def add(total: np.ndarray | None, more: np.ndarray | None) -> np.ndarray | None:
-        if total is None or more is None:
-            return more if total is None else total
-        return total + more
-
-    counts = (docs.select("text").mapInArrow(count, "cells binary").rdd
-              .map(lambda row: np.frombuffer(row["cells"], dtype=np.uint8).astype(np.uint32))
-              .treeAggregate(None, add, add, depth=3))
+    counts = _merged(docs.select("text").mapInArrow(count, "cells binary"), np.add, np.uint32)
     if counts is None:
         return np.zeros(1 << COUNT_BITS, dtype=np.uint8)
     # Cells differ by chance alone. Far above that, a level is a doubling.
@@ -180,15 +194,9 @@ def _candidate_filter(pairs: DataFrame) -> np.ndarray:
         for batch in batches:
             found[_id_cells(batch.column("a_id"))] = True
             found[_id_cells(batch.column("b_id"))] = True
-        yield pa.record_batch({"bits": pa.array([np.packbits(found).tobytes()])})
-
-    def either(one: np.ndarray | None, other: np.ndarray | None) -> np.ndarray | None:
-        if one is None or other is None:
-            return other if one is None else one
-        return one | other
+        yield pa.record_batch({"cells": pa.array([np.packbits(found).tobytes()])})
 
-    bits = (pairs.select("a_id", "b_id").mapInArrow(mark, "bits binary").rdd
-            .map(lambda row: np.frombuffer(row["bits"], dtype=np.uint8)).treeAggregate(None, either, either, depth=3))
+    bits = _merged(pairs.select("a_id", "b_id").mapInArrow(mark, "cells binary"), np.bitwise_or, np.uint8)
     return np.zeros(1 << (FILTER_BITS - 3), dtype=np.uint8) if bits is None else bits
 
 
