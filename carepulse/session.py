@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -29,12 +32,15 @@ def work_folder(spark: SparkSession) -> str:
 
     Jobs that cut lineage, keep streaming progress or stage intermediate
     tables write below this folder, so every executor can read what another
-    wrote. The cluster owner sets it; a missing setting is an error rather
-    than a silent fallback to some machine-local directory.
+    wrote. On a cluster its owner sets it, and a missing setting is an error.
+    A session that runs inside one process shares every folder, so it gets a
+    temporary one.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        folder = tempfile.mkdtemp(prefix="carepulse-work-")
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     if spark.sparkContext.getCheckpointDir() is None:
