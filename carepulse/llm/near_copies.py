@@ -12,10 +12,11 @@ A cheap test comes before that. Sets that differ in d tokens differ in at most
 d of the parities of their token counts by hash cell, and the parities of a set
 fit in 128 bytes.
 
-Classes need no list of all pairs. In a few rounds, all texts of a token are
-compared with one of them only, which settles groups of copies however large
-they are. Then texts that share a token but are still in different classes are
-compared with each other.
+Classes need no list of all pairs. First all texts of a token are compared with
+one of them only. Then every class that shares a common token with others is
+compared with the one text that looks nearest to it. The two steps settle groups
+of copies however large they are. At last, texts that share a token but are
+still in different classes are compared with each other.
 """
 
 from __future__ import annotations
@@ -43,8 +44,6 @@ FILTER_BITS = 23
 PARITIES = 1024
 #: Text that one step cuts into tokens, in bytes.
 STEP = 1 << 20
-#: Rounds that compare the texts of a token with one of them.
-ROUNDS = 2
 #: Most texts of a token that are paired by a join, and texts in a block of a commoner one.
 JOINED, BLOCK = 20, 2000
 
@@ -122,40 +121,32 @@ def common_levels(docs: DataFrame, width: int) -> np.ndarray:
     return np.where(over > 4, 3 + np.log2(np.maximum(over, 1)), np.ceil(np.maximum(over, 0))).astype(np.uint8)
 
 
-def _prefix(text: np.ndarray, run: np.ndarray, level: np.ndarray, factor: np.uint64, keep: np.ndarray
-            ) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``keep[text]`` tokens of each text in one order, with list borders."""
+def _prefixes(text: np.ndarray, run: np.ndarray, n: np.ndarray, percent: int, levels: np.ndarray,
+              factor: np.uint64) -> pa.Array:
+    """The first tokens of each text in one order. Of ``n`` tokens, enough for a similar set to share one."""
+    keep = np.where(n > 0, n - -(-n * percent // 100) + 1, 0)
+    level = levels[(run >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
     order = np.lexsort((_mix(run, factor), text * 256 + level))
     text, run = text[order], run[order]
-    sizes = np.bincount(text, minlength=len(keep))
-    place = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return run[place < keep[text]], np.append(0, np.cumsum(keep))
+    place = np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(keep)), type=pa.int32()),
+                                    pa.array(run[place < keep[text]].view(np.int64)))
 
 
 def first_tokens(docs: DataFrame, width: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """Per row: doc_id, size, digest and parities of its token set, and its first tokens in both orders.
-
-    Of n tokens, n - ceil(n * percent / 100) + 1 are enough for a set that
-    similar to share one.
-    """
+    """Per row: doc_id, size, digest and parities of its token set, and its first tokens in the first order."""
 
     def cut_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for step in steps(batches, step_bytes=STEP):
             text, run = _distinct(*shingle_hashes(step.column("text"), width))
             n = np.bincount(text, minlength=step.num_rows)
-            keep = np.where(n > 0, n - -(-n * percent // 100) + 1, 0)
-            level = levels[(run >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
-            lists = []
-            for factor in ORDERS:
-                tokens, ends = _prefix(text, run, level, factor, keep)
-                lists.append(pa.ListArray.from_arrays(pa.array(ends, type=pa.int32()), pa.array(tokens.view(np.int64))))
             yield pa.record_batch({"doc_id": step.column("doc_id"), "n": n.astype(np.int64),
                                    "digest": _digests(run, n),
                                    "parities": _parities(text, run, step.num_rows),
-                                   "first": lists[0], "second": lists[1]})
+                                   "first": _prefixes(text, run, n, percent, levels, ORDERS[0])})
 
     return docs.select("doc_id", "text").mapInArrow(
-        cut_sets, "doc_id long, n long, digest long, parities array<long>, first array<long>, second array<long>")
+        cut_sets, "doc_id long, n long, digest long, parities array<long>, first array<long>")
 
 
 def _digests(run: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -200,8 +191,8 @@ def _candidate_filter(pairs: DataFrame) -> np.ndarray:
     return np.zeros(1 << (FILTER_BITS - 3), dtype=np.uint8) if bits is None else bits
 
 
-def _token_sets(docs: DataFrame, width: int, wanted: np.ndarray) -> DataFrame:
-    """Full token sets of the texts that pass the filter: id, digest, tokens."""
+def _token_sets(docs: DataFrame, width: int, percent: int, levels: np.ndarray, wanted: np.ndarray) -> DataFrame:
+    """Token sets of the texts that pass the filter: id, digest, all tokens, and the first in the second order."""
 
     def cut_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,12 +204,15 @@ def _token_sets(docs: DataFrame, width: int, wanted: np.ndarray) -> DataFrame:
                 yield pa.record_batch({
                     "id": step.column("doc_id"), "digest": _digests(run, n),
                     "tokens": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n)), type=pa.int32()),
-                                                       pa.array(run.view(np.int64)))})
+                                                       pa.array(run.view(np.int64))),
+                    "second": _prefixes(text, run, n, percent, levels, ORDERS[1])})
 
-    return docs.select("doc_id", "text").mapInArrow(cut_sets, "id long, digest long, tokens array<long>")
+    return docs.select("doc_id", "text").mapInArrow(
+        cut_sets, "id long, digest long, tokens array<long>, second array<long>")
 
 
-def _linked(pairs: DataFrame, rows: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, rows: DataFrame, docs: DataFrame, width: int, percent: int,
+            levels: np.ndarray) -> DataFrame:
     """The pairs (a, b) of rows whose token sets are similar enough."""
 
     def side(name: str, *columns: str) -> DataFrame:
@@ -229,58 +223,79 @@ def _linked(pairs: DataFrame, rows: DataFrame, docs: DataFrame, width: int, perc
     # With d tokens in one set only, the similarity is at most (a_n + b_n - d) / (a_n + b_n + d).
     alike = (100 + percent) * apart <= (100 - percent) * (F.col("a_n") + F.col("b_n"))
     told = ("doc_id", "n", "digest")
-    near = (pairs.join(side("a", *told, "parities"), "a").join(side("b", *told, "parities"), "b").where(alike)
-            .drop("a_parities", "b_parities"))
-    close = (near.join(side("a", "second"), "a").join(side("b", "second"), "b")
-             .where(F.arrays_overlap("a_second", "b_second"))
+    close = (pairs.join(side("a", *told, "parities"), "a").join(side("b", *told, "parities"), "b").where(alike)
              .select("a", "b", F.col("a_doc_id").alias("a_id"), F.col("b_doc_id").alias("b_id"), "a_n", "b_n",
                      "a_digest", "b_digest").checkpoint())
-    sets = _token_sets(docs, width, _candidate_filter(close))
-    one = sets.select(F.col("id").alias("i"), F.col("digest").alias("a_digest"), F.col("tokens").alias("a_tokens"))
-    other = sets.select(F.col("id").alias("j"), F.col("digest").alias("b_digest"), F.col("tokens").alias("b_tokens"))
+    sets = _token_sets(docs, width, percent, levels, _candidate_filter(close))
+
+    def full(name: str, match: str) -> DataFrame:
+        return sets.select(F.col("id").alias(match), *[F.col(c).alias(f"{name}_{c}") for c in ("digest", "tokens", "second")])
+
     shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
-    compared = (close.join(one, ["a_digest"]).where(F.col("a_id").eqNullSafe(F.col("i")))
-                .join(other, ["b_digest"]).where(F.col("b_id").eqNullSafe(F.col("j")))
+    compared = (close.join(full("a", "i"), "a_digest").where(F.col("a_id").eqNullSafe(F.col("i")))
+                .join(full("b", "j"), "b_digest").where(F.col("b_id").eqNullSafe(F.col("j")))
+                .where(F.arrays_overlap("a_second", "b_second"))
                 .withColumn("shared", shared)
                 .where(100 * F.col("shared") >= percent * (F.col("a_n") + F.col("b_n") - F.col("shared"))))
     return compared.select("a", "b").distinct().checkpoint()
 
 
-def _crossing_pairs(tokens: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of texts that share a token, are in different classes and may be similar enough.
+def _mixed_tokens(tokens: DataFrame, links: DataFrame) -> DataFrame:
+    """The tokens whose texts are in several classes: token, node, n, root (the class), size (texts of the token)."""
+    group = Window.partitionBy("token")
+    return (tokens.select("token", "node", "n").join(connected_components(links), "node", "left")
+            .withColumn("root", F.coalesce("root", "node")).withColumn("size", F.count(F.lit(1)).over(group))
+            .withColumn("mixed", F.min("root").over(group) != F.max("root").over(group)).where("mixed")
+            .drop("mixed").checkpoint())
 
-    The few texts of a rare token are paired by a join. A common token's texts
-    are cut into blocks, and one task compares the parities of two blocks. It
-    returns the pairs that pass, so rejected ones never become rows.
-    """
-    sized = tokens.join(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("size")), "token")
-    few = sized.where(F.col("size") <= JOINED)
+
+def _rare_token_pairs(tokens: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of texts in different classes that share a token of few texts and are about as long."""
+    few = tokens.where(F.col("size") <= JOINED)
     a, b = (few.select("token", *[F.col(c).alias(f"{name}_{c}") for c in ("node", "n", "root")]) for name in "ab")
-    joined = (a.join(b, "token").where("a_node < b_node AND a_root <> b_root")
-              .where(100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
-              .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")))
+    return (a.join(b, "token").where("a_node < b_node AND a_root <> b_root")
+            .where(100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
+            .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")))
+
+
+def _common_token_pairs(tokens: DataFrame, parities: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Pairs (a, b) of texts in different classes that share a token of many texts and may be similar enough.
+
+    A token's texts are cut into blocks, and one task compares the parities of
+    two blocks. It returns the pairs that pass, so rejected ones never become
+    rows. With ``nearest`` it returns one pair per class, the closest.
+    """
     blocks = F.ceil(F.col("size") / BLOCK)
     own = F.pmod(F.xxhash64("node"), blocks)
-    dealt = (sized.where(F.col("size") > JOINED).withColumn("own", own)
+    dealt = (tokens.where(F.col("size") > JOINED).withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
              .select("token", "node", "n", "root", "own", F.least("own", "other").alias("low"),
                      F.greatest("own", "other").alias("high")).join(parities, "node"))
 
     def compare(group: pa.Table) -> pa.Table:
         node, n, root, block = (group.column(c).to_numpy() for c in ("node", "n", "root", "own"))
-        bits = np.stack([np.asarray(x) for x in group.column("parities").to_pylist()]).astype(np.int64).view(np.uint64)
+        bits = group.column("parities").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(node), -1)
         low, high = group.column("low")[0].as_py(), group.column("high")[0].as_py()
         others = np.flatnonzero(block == high)
-        found_a, found_b = [], []
+        found = [np.zeros((3, 0))]
         for i in np.flatnonzero(block == low):
             apart = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
-            alike = ((100 + percent) * apart <= (100 - percent) * (n[others] + n[i])) & (root[others] != root[i])
-            hit = others[alike & ((node[others] > node[i]) | (low != high))]
-            found_a.append(np.minimum(node[hit], node[i]))
-            found_b.append(np.maximum(node[hit], node[i]))
-        return pa.table({"a": np.concatenate(found_a or [node[:0]]), "b": np.concatenate(found_b or [node[:0]])})
-
-    return joined.unionByName(dealt.groupBy("token", "low", "high").applyInArrow(compare, "a long, b long")).distinct()
+            both = n[others] + n[i]
+            alike = ((100 + percent) * apart <= (100 - percent) * both) & (root[others] != root[i])
+            hit = np.flatnonzero(alike & ((others > i) | (low != high)))
+            if nearest and len(hit):
+                hit = hit[[np.argmin(apart[hit] / both[hit])]]
+            found.append(np.stack([np.full(len(hit), i), others[hit], apart[hit] / both[hit]]))
+        i, j, gap = np.concatenate(found, axis=1)
+        i, j = i.astype(np.int64), j.astype(np.int64)
+        if nearest:
+            order = np.argsort(gap, kind="stable")
+            i, j = i[order], j[order]
+            best = np.unique(root[i], return_index=True)[1]
+            i, j = i[best], j[best]
+        return pa.table({"a": np.minimum(node[i], node[j]), "b": np.maximum(node[i], node[j])})
+
+    return dealt.groupBy("token", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -295,7 +310,8 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     Returns doc_id, n_shingles, component_id.
     """
     work_folder(docs.sparkSession)
-    rows = (first_tokens(docs, width, percent, common_levels(docs, width))
+    levels = common_levels(docs, width)
+    rows = (first_tokens(docs, width, percent, levels)
             .withColumn("node", F.monotonically_increasing_id()).checkpoint())
     group = Window.partitionBy("token")
     alike = 100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")
@@ -305,24 +321,22 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     links = (kinds.join(kinds.groupBy("n", "digest", "check").agg(F.min("node").alias("a")), ["n", "digest", "check"])
              .where("node <> a").select("a", F.col("node").alias("b")).checkpoint())
     tokens = (rows.select("first", "node", "n").join(links.select(F.col("b").alias("node")), "node", "left_anti")
-              .select(F.explode("first").alias("token"), "node", "n", F.col("node").alias("root")))
-    for turn in range(ROUNDS):
-        # One text of each token is compared with the others that are not in its class yet.
-        pivot = F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "n", "root")).over(group)
-        mixed = F.min("root").over(group) != F.max("root").over(group)
-        tokens = (tokens.withColumn("pivot", pivot).withColumn("mixed", mixed).where("mixed")
-                  .select("token", "node", "n", "root", "pivot").checkpoint())
-        stars = (tokens.where("root <> pivot.root")
-                 .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b"),
-                         F.col("pivot.n").alias("a_n"), F.col("n").alias("b_n")).where(alike).select("a", "b").distinct())
-        links = links.unionByName(_linked(stars, rows, docs, width, percent))
-        classes = connected_components(links)
-        tokens = (tokens.select("token", "node", "n").join(classes, "node", "left")
-                  .select("token", "node", "n", F.coalesce("root", "node").alias("root")))
-    still = tokens.groupBy("token").agg((F.min("root") != F.max("root")).alias("mixed")).where("mixed").select("token")
-    left = tokens.join(still, "token", "left_semi")
-    crossing = _crossing_pairs(left, rows.select("node", "parities"), percent)
-    final = connected_components(links.unionByName(_linked(crossing, rows, docs, width, percent)))
+              .select(F.explode("first").alias("token"), "node", "n"))
+    # One text of each token is compared with all others.
+    tokens = (tokens.withColumn("pivot", F.min(F.struct(F.xxhash64("node"), "node", "n")).over(group))
+              .withColumn("size", F.count(F.lit(1)).over(group)).where("size > 1")
+              .select("token", "node", "n", "pivot.node", "pivot.n").toDF("token", "node", "n", "a", "a_n").checkpoint())
+    stars = (tokens.where("node <> a").withColumn("b_n", F.col("n")).where(alike)
+             .select(F.least("node", "a").alias("a"), F.greatest("node", "a").alias("b")).distinct())
+    links = links.unionByName(_linked(stars, rows, docs, width, percent, levels))
+    parities = rows.select("node", "parities")
+    tokens = _mixed_tokens(tokens, links)
+    nearest = _common_token_pairs(tokens, parities, percent, nearest=True).distinct()
+    links = links.unionByName(_linked(nearest, rows, docs, width, percent, levels))
+    tokens = _mixed_tokens(tokens, links)
+    crossing = (_rare_token_pairs(tokens, percent)
+                .unionByName(_common_token_pairs(tokens, parities, percent, nearest=False)).distinct())
+    final = connected_components(links.unionByName(_linked(crossing, rows, docs, width, percent, levels)))
     named = rows.select("doc_id", "n", "node").join(final, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return (named.join(names, "root").select("doc_id", F.col("n").alias("n_shingles"), "component_id"))
