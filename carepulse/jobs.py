@@ -2,11 +2,15 @@
 
 Every job has the signature ``job(spark, folder) -> DataFrame`` where
 ``folder`` holds one ``<table>.parquet`` dataset per table. Jobs only build
-lazy plans; the caller decides whether to show, write or collect.
+lazy plans; the caller decides whether to show, write or collect. Jobs that
+produce tables (uploads, registry, conformed stays, the dashboard extract) write
+them to a new folder below the shared work folder and return what they wrote.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carepulse.operators.versions import current_bills, current_stays
@@ -15,7 +19,10 @@ from carepulse.plans import chart_series as C
 from carepulse.plans import clusters
 from carepulse.plans import quality as Q
 from carepulse.plans import revenue_panels as P
+from carepulse.plans import stay_insights as SI
+from carepulse.plans import stay_tables as ST
 from carepulse.plans import trends as TR
+from carepulse.session import work_folder
 from carepulse.sources import registry, uploads
 from carepulse.sources.tables import INPUT_TABLES, read_table, read_tables
 
@@ -32,6 +39,10 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+def _new_folder(spark: SparkSession, name: str) -> str:
+    return f"{work_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 # ------------------------------------------------------- admissions reports ---
 
 def headline_counts(spark, folder): return R.headline_counts(_stays(spark, folder))
@@ -176,15 +187,54 @@ def late_arrival_audit(spark, folder): return Q.late_arrival_audit(_table(spark,
 # ------------------------------------------------------------------ sources ---
 
 def load_admission_uploads(spark, folder):
-    return uploads.load_admission_uploads(_table(spark, folder, "upload_lines"))
+    out = _new_folder(spark, "uploads")
+    uploads.ingest_uploads(_table(spark, folder, "upload_lines"), out)
+    return spark.read.parquet(f"{out}/admissions")
 
 
 def upload_quarantine(spark, folder):
-    return uploads.upload_quarantine(_table(spark, folder, "upload_lines"))
+    out = _new_folder(spark, "uploads")
+    uploads.ingest_uploads(_table(spark, folder, "upload_lines"), out)
+    return spark.read.parquet(f"{out}/quarantine").select("file_name", "line_no", "reason")
+
+
+def upload_merge_run(spark, folder):
+    return ST.merge_uploads(_stays(spark, folder), _table(spark, folder, "upload_lines"), _new_folder(spark, "merged_stays"))
 
 
 def patient_registry_load(spark, folder):
-    return registry.patient_registry(_table(spark, folder, "patients"), _table(spark, folder, "admissions"))
+    out = _new_folder(spark, "registry")
+    registry.write_patient_registry(_table(spark, folder, "patients"), _table(spark, folder, "admissions"), out)
+    return spark.read.parquet(f"{out}/patients")
+
+
+# ------------------------------------------- patients and clinicians by branch ---
+
+def stays_by_age_band(spark, folder):
+    return SI.stays_by_age_band(_stays(spark, folder), _bills(spark, folder), _table(spark, folder, "patients"))
+
+
+def patient_catchment(spark, folder):
+    return SI.patient_catchment(_stays(spark, folder), _table(spark, folder, "patients"), _table(spark, folder, "branches"))
+
+
+def doctor_share_of_branch(spark, folder): return SI.doctor_share_of_branch(_stays(spark, folder), _bills(spark, folder))
+def care_episodes(spark, folder): return SI.care_episodes(_stays(spark, folder), _bills(spark, folder))
+def key_integrity_audit(spark, folder): return SI.key_integrity_audit(read_tables(spark, folder, SHAPE_TABLES))
+
+
+def month_close_restatement(spark, folder):
+    return SI.month_close_restatement(_table(spark, folder, "admissions"), _table(spark, folder, "billing"))
+
+
+def conform_stay_categories(spark, folder):
+    return ST.write_conformed_stays(_stays(spark, folder), _new_folder(spark, "conformed_stays"))
+
+
+def stay_dashboard_extract(spark, folder):
+    tables = read_tables(spark, folder, ("patients", "doctors", "departments", "branches"))
+    extract = ST.dashboard_extract(_stays(spark, folder), _bills(spark, folder), **tables)
+    return ST.write_dashboard_extract(extract, _new_folder(spark, "dashboard_extract"))
 
 
 # ------------------------------------------------------------------- trends ---
@@ -203,4 +253,4 @@ def patient_value_clusters(spark, folder):
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "annotations", "current_bills", "current_stays", "read_table", "read_tables",
-    "INPUT_TABLES", "R", "C", "Q", "P", "TR", "registry", "uploads", "clusters"}]
+    "INPUT_TABLES", "R", "C", "Q", "P", "SI", "ST", "TR", "uuid", "work_folder", "registry", "uploads", "clusters"}]

@@ -18,10 +18,15 @@ def patient_registry(patients: DataFrame, admissions: DataFrame) -> DataFrame:
             .select(*registry.columns, F.coalesce("visits", F.lit(0).cast("long")).alias("visits")))
 
 
-def write_patient_registry(patients: DataFrame, admissions: DataFrame, out_path: str) -> dict[str, int]:
-    """Write the registry as Parquet and report rows read, rows written and repeats collapsed."""
+def write_patient_registry(patients: DataFrame, admissions: DataFrame, out_folder: str) -> DataFrame:
+    """Write the registry as ``patients`` and its row counts as ``counts``, and return the counts.
+
+    Counts are rows read, rows written and repeats collapsed.
+    """
     spark = patients.sparkSession
-    patient_registry(patients, admissions).write.mode("overwrite").parquet(out_path)
-    rows_in = patients.count()
-    rows_out = spark.read.parquet(out_path).count()
-    return {"rows_read": rows_in, "rows_written": rows_out, "repeats_collapsed": rows_in - rows_out}
+    patient_registry(patients, admissions).write.mode("overwrite").parquet(f"{out_folder}/patients")
+    read = patients.agg(F.count(F.lit(1)).alias("rows_read"))
+    written = spark.read.parquet(f"{out_folder}/patients").agg(F.count(F.lit(1))).scalar()
+    counts = read.withColumn("rows_written", written).withColumn("repeats_collapsed", F.col("rows_read") - F.col("rows_written"))
+    counts.write.mode("overwrite").parquet(f"{out_folder}/counts")
+    return spark.read.parquet(f"{out_folder}/counts")

@@ -107,10 +107,9 @@ def checked_lines(lines: DataFrame) -> DataFrame:
                        *[safe[c].alias(c) for c in UPLOAD_COLUMNS])
 
 
-def load_admission_uploads(lines: DataFrame) -> DataFrame:
-    """Accepted upload lines as typed admissions, one row per admission id."""
-    accepted = checked_lines(lines).where(F.col("reason").isNull())
-    typed = accepted.select(
+def accepted_admissions(checked: DataFrame) -> DataFrame:
+    """Accepted lines as typed admissions, one row per admission id."""
+    typed = checked.where(F.col("reason").isNull()).select(
         *[F.col(c).cast("long").alias(c) for c in ID_COLUMNS],
         F.to_date("admission_date", "yyyy-MM-dd").alias("admission_date"),
         F.to_date("discharge_date", "yyyy-MM-dd").alias("discharge_date"),
@@ -121,28 +120,45 @@ def load_admission_uploads(lines: DataFrame) -> DataFrame:
     return typed.groupBy("admission_id").agg(*latest).select(*UPLOAD_COLUMNS)
 
 
-def upload_quarantine(lines: DataFrame, with_text: bool = False) -> DataFrame:
+def load_admission_uploads(lines: DataFrame) -> DataFrame:
+    """Accepted upload lines as typed admissions, one row per admission id."""
+    return accepted_admissions(checked_lines(lines))
+
+
+def rejected_lines(checked: DataFrame) -> DataFrame:
+    """Rejected lines with their text and the first failing check."""
+    return checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
+
+
+def upload_quarantine(lines: DataFrame) -> DataFrame:
     """Rejected upload lines with the first failing check, so branches can resend them."""
-    columns = ["file_name", "line_no", "reason"] + (["line"] if with_text else [])
-    return checked_lines(lines).where(F.col("reason").isNotNull()).select(*columns)
+    return rejected_lines(checked_lines(lines)).drop("line")
 
 
-def upload_file_report(lines: DataFrame) -> DataFrame:
+def file_counts(checked: DataFrame) -> DataFrame:
     """Accepted and rejected line counts per uploaded file."""
-    return (checked_lines(lines).groupBy("file_name")
+    return (checked.groupBy("file_name")
             .agg(F.count_if(F.col("reason").isNull()).alias("accepted"),
                  F.count_if(F.col("reason").isNotNull()).alias("rejected"))
             .orderBy("file_name"))
 
 
+def upload_file_report(lines: DataFrame) -> DataFrame:
+    """Accepted and rejected line counts per uploaded file."""
+    return file_counts(checked_lines(lines))
+
+
 def ingest_uploads(lines: DataFrame, out_folder: str) -> DataFrame:
     """Write accepted admissions, quarantined lines (with their text) and a per-file report.
 
-    Returns the per-file report read back from what was written.
+    Lines are parsed once, into ``checked``. Returns the per-file report read
+    back from what was written.
     """
     spark = lines.sparkSession
     out = out_folder.rstrip("/")
-    load_admission_uploads(lines).write.mode("overwrite").parquet(f"{out}/admissions")
-    upload_quarantine(lines, with_text=True).write.mode("overwrite").parquet(f"{out}/quarantine")
-    upload_file_report(lines).write.mode("overwrite").parquet(f"{out}/report")
+    checked_lines(lines).write.mode("overwrite").parquet(f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
+    accepted_admissions(checked).write.mode("overwrite").parquet(f"{out}/admissions")
+    rejected_lines(checked).write.mode("overwrite").parquet(f"{out}/quarantine")
+    file_counts(checked).write.mode("overwrite").parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")
