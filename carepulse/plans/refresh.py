@@ -227,7 +227,8 @@ def warehouse_report_run(spark: SparkSession, out: str, prefix: str = "") -> Dat
     """
     out = out.rstrip("/")
     tables = {name: scan_table(spark, f"{prefix}{name}") for name in WAREHOUSE_TABLES}
-    stays = current_stays(tables["admissions"])
+    current_stays(tables["admissions"]).write.mode("overwrite").parquet(f"{out}/_work/current_stays")
+    stays = spark.read.parquet(f"{out}/_work/current_stays")
     outputs: dict[str, tuple[str, DataFrame]] = {
         f"preview_{name}": ("preview", Q.preview(df)) for name, df in tables.items()}
     outputs["column_types"] = ("schema", Q.describe_schema(spark, tables))

@@ -62,9 +62,13 @@ class LoadResult:
 
 
 def load_csv_tables(spark: SparkSession, folder: str, names: tuple[str, ...] = INPUT_TABLES,
-                    strict_dates: bool = True, mandatory: tuple[str, ...] = ("admissions",)) -> LoadResult:
+                    strict_dates: bool = True, mandatory: tuple[str, ...] = ("admissions",),
+                    multi_line: bool = False) -> LoadResult:
     """Read ``<folder>/<name>.csv`` (a file or a folder of parts) for each table.
 
+    Set ``multi_line`` for exports whose quoted values hold line breaks. Spark
+    then reads each file in one task.
+
     Missing or unreadable tables are reported in ``failures``; only the
     ``mandatory`` ones raise.
     """
@@ -73,9 +77,10 @@ def load_csv_tables(spark: SparkSession, folder: str, names: tuple[str, ...] = I
     for name in names:
         path = f"{folder.rstrip('/')}/{name}.csv"
         try:
-            raw = spark.read.csv(path, header=True, escape='"', multiLine=False)
+            raw = spark.read.csv(path, header=True, escape='"', multiLine=multi_line)
             df = normalize_headers(raw)
-            df = parse_dates(df, strict=strict_dates)
+            dates = [f.name for f in SCHEMAS[name].fields if isinstance(f.dataType, T.DateType)] if name in SCHEMAS else []
+            df = parse_dates(df, tuple(dates) or DATE_COLUMNS, strict=strict_dates)
             tables[name] = cast_known_columns(df, name)
         except Exception as exc:  # a missing file is reported, not fatal
             failures[name] = type(exc).__name__ + ": " + str(exc).splitlines()[0]

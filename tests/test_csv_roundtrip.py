@@ -48,3 +48,12 @@ def test_export_then_load_round_trip(spark, odd):
         if name == "billing":
             back = back.withColumn("billed_at", back["billed_at"].cast("timestamp"))
         assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0, name
+
+
+def test_multi_line_values_and_all_date_columns(spark):
+    # Names made up for the test.
+    out = tempfile.mkdtemp(prefix="carepulse-csv-")
+    with open(f"{out}/patients.csv", "w") as file:
+        file.write('patient_id,patient_name,gender,birth_date\n1,"Two\nlines",F,1980-02-03\n2,Plain,M,\n')
+    loaded = load_csv_tables(spark, out, names=("patients",), mandatory=(), multi_line=True).tables["patients"]
+    assert sorted(map(tuple, loaded.collect())) == [(1, "Two\nlines", "F", dt.date(1980, 2, 3)), (2, "Plain", "M", None)]

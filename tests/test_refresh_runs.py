@@ -20,8 +20,17 @@ def test_export_manifest_matches_reports(spark, odd):
     stays = current_stays(read_table(spark, odd, "admissions"))
     assert manifest["admissions"].rows == stays.count()
     assert manifest["billing"].rows == read_table(spark, odd, "billing").count()
-    branch = [r for r in written if r.table_name == "branch_activity"]
-    if branch:
-        assert branch[0].rows == branch_activity(stays).count()
+    assert manifest["branch_activity"].rows == branch_activity(stays).count()
     for r in written:
         assert r.rows == spark.read.option("header", True).csv(r.path).count(), r.table_name
+
+
+def test_warehouse_run_writes_every_report(spark, odd):
+    out = tempfile.mkdtemp(prefix="carepulse-warehouse-run-")
+    for name, df in read_tables(spark, odd, refresh.WAREHOUSE_TABLES).items():
+        df.createOrReplaceTempView(name)
+    manifest = {r.table_name: r for r in refresh.warehouse_report_run(spark, out).collect()}
+    expected = {*refresh.SUMMARY_REPORTS, *refresh.EXPORTED_REPORTS, "column_types",
+                *[f"preview_{name}" for name in refresh.WAREHOUSE_TABLES]}
+    assert set(manifest) == expected and all(r.status == "written" for r in manifest.values())
+    assert manifest["branch_activity"].rows == branch_activity(current_stays(read_table(spark, odd, "admissions"))).count()
