@@ -29,8 +29,12 @@ def _money(*pairs: tuple[str, str]):
 # ------------------------------------------------------------------ summary ---
 
 def revenue_kpis(stays: DataFrame, bills: DataFrame) -> DataFrame:
-    """One-row revenue summary: volumes, mean stay, totals, mean bill, emergency and paid shares."""
+    """One-row revenue summary: volumes, mean stay, totals, mean bill, emergency and paid shares.
+
+    Bills without a payment status count as unpaid, also if the table has no such column.
+    """
     ab = billed_stays(stays, bills)
+    paid = M.count_value("payment_status", M.PAID) if "payment_status" in bills.columns else F.count_if(F.lit(False))
     base = ab.agg(
         M.rows().alias("admissions"),
         F.countDistinct("patient_id").alias("patients"),
@@ -41,7 +45,7 @@ def revenue_kpis(stays: DataFrame, bills: DataFrame) -> DataFrame:
         M.mean_rounded(NET, 0).alias("avg_net"),
         M.mean_rounded(GROSS, 0).alias("avg_gross"),
         M.count_value("admission_type", M.EMERGENCY).alias("__emergencies"),
-        M.count_value("payment_status", M.PAID).alias("__paid"))
+        paid.alias("__paid"))
     return base.select(
         "admissions", "patients", "doctors", "avg_los", "gross", "net", "insured", "discount",
         "out_of_pocket", "avg_net", "avg_gross",

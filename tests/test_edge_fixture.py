@@ -140,3 +140,12 @@ def test_bed_utilization(edge):
     assert got == {1: 0.3, 2: 2.7, 3: None, 4: 0.0}
     idle = rows_by(P.bed_utilization(branches, stays, bills), "branch_id")[4]
     assert (idle.bed_days, idle.net, idle.net_per_bed) == (0, None, None)
+
+
+def test_revenue_kpis_without_payment_status(spark, odd):
+    from carepulse.operators.versions import current_bills, current_stays
+    from carepulse.plans.revenue_panels import revenue_kpis
+    from carepulse.sources.tables import read_table
+
+    bills = current_bills(read_table(spark, odd, "billing")).drop("payment_status")
+    assert revenue_kpis(current_stays(read_table(spark, odd, "admissions")), bills).first()["paid_pct"] == 0
