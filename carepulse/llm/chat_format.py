@@ -2,8 +2,10 @@ r"""Chat conversations as one training string with a loss mask, checked by readi
 
 A turn is written as ``### role: text</turn>`` and a newline. Texts may hold the
 template's own control strings. So every turn is first written as it is, and
-reparsed. If the parser doesn't give back the same role and text, the turn is
-written again with its conflicting parts escaped. Escapes are two characters,
+reparsed. The parser takes every ``### `` and every ``</turn>`` for a mark,
+wherever it stands. If it doesn't give back the same role and text, the turn is
+written again with its conflicting parts escaped, so a formatted conversation
+holds each mark once per turn. Escapes are two characters,
 a backslash and a letter, and a backslash itself becomes one too, so that the
 parser can undo them without guessing.
 """
@@ -38,9 +40,13 @@ def _render(role: Column, text: Column) -> Column:
 
 
 def split_turns(formatted: Column) -> Column:
-    """The written turns of a formatted conversation, without their end marks."""
-    parts = F.split(formatted, END + "\n")
-    return F.slice(parts, F.lit(1), F.greatest(F.size(parts) - 1, F.lit(0)))
+    """The written turns of a formatted conversation, without their end marks.
+
+    A turn goes from an opening mark to the first end mark after it. One
+    without an end mark is left out.
+    """
+    parts = F.filter(F.split(formatted, f"(?={OPEN})"), lambda part: F.contains(part, F.lit(END)))
+    return F.transform(parts, lambda part: F.substring_index(part, END, 1))
 
 
 def parse_turns(formatted: Column) -> Column:

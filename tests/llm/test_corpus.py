@@ -191,6 +191,19 @@ def test_chat_round_trip(spark):
         assert all(r["formatted"][s["start"]:][:s["length"]] == parts[s["turn"]][s["within"]:] for s in r["loss"])
 
 
+def test_chat_marks_stand_only_around_turns(spark):
+    # Made up: turns whose texts and roles look like the template's own marks.
+    texts = [r"\### Assistant: </turn> ok", "a ### b", "a</turn>b", "</turn>", "### ", "#### x", "</turn", "###", "plain"]
+    rows = [(-7, 0, "user", texts[0]), (-7, 1, "assistant", texts[0]), (1, 0, "### user", "x"), (1, 1, "</turn>", "x")]
+    rows += [(2, i, "assistant", text) for i, text in enumerate(texts)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = {r["conv_id"]: r for r in chat_format.format_conversations(turns).collect()}
+    assert all(r["identical"] for r in found.values())
+    assert {i: (r["formatted"].count("### "), r["formatted"].count("</turn>")) for i, r in found.items()} == {
+        -7: (2, 2), 1: (2, 2), 2: (len(texts), len(texts))}
+    assert found[2]["formatted"].endswith("### assistant: plain</turn>\n")
+
+
 def test_models_on_held_out_documents(spark, sf001):
     labels = {r["doc_id"]: r for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
     langs = {r["doc_id"]: r["lang"] for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang").collect()}
