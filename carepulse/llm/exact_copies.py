@@ -10,6 +10,8 @@ grouped on their own before that, so a text sent a million times probes once.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -197,16 +199,29 @@ def drop_exact_copies(docs: DataFrame, in_snapshot: Column, id_col: str = "doc_i
     Where repeated rows share id and text, one of them stays.
     """
     found = exact_copies(docs, in_snapshot, id_col, text_col)
-    # Only ids of groups can name a row to drop. ``again`` marks kept ids that several rows share.
-    marks = (found.where("group_size > 1").groupBy(F.col("doc_id").alias("copy_id"),
-                                                     F.col("text_sha256").alias("copy_sha"))
-             .agg(F.max("kept").alias("any_kept"), (F.count(F.lit(1)) > 1).alias("again")).checkpoint())
+    # Only ids of groups can name a row to drop.
+    return drop_unkept(docs, found.where("group_size > 1"), id_col, text_col)
+
+
+def drop_unkept(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` less the rows that ``found`` (doc_id, text_sha256, kept) names and doesn't keep.
+
+    Id and text name a row together, so null and repeated ids are safe. Where
+    repeated rows share both and one of them is kept, one stays.
+    """
+    # ``again`` marks kept ids that several rows share. Spark knows the size of a written table, so it
+    # doesn't shuffle the texts to join a small one.
+    path = f"{work_folder(docs.sparkSession)}/copies-{uuid.uuid4().hex}"
+    marks = (found.groupBy(F.col("doc_id").alias("copy_id"), F.col("text_sha256").alias("copy_sha"))
+             .agg(F.max("kept").alias("any_kept"), (F.count(F.lit(1)) > 1).alias("again")))
+    marks.where("again OR NOT any_kept").write.parquet(path)
+    marks = docs.sparkSession.read.parquet(path)
     # The rows travel as one column, so that no name of theirs can clash with the marks.
     rows = docs.select(F.struct(*docs.columns).alias("whole"), F.col(id_col).alias("id"),
                        F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256).alias("sha"))
     joined = rows.join(marks, F.col("id").eqNullSafe(F.col("copy_id")) & (F.col("sha") == F.col("copy_sha")), "left")
-    once = joined.where("any_kept IS NULL OR (any_kept AND NOT again)").select("whole.*")
-    first = (joined.where("any_kept AND again")
+    once = joined.where("any_kept IS NULL").select("whole.*")
+    first = (joined.where("any_kept")
              .withColumn("nth", F.row_number().over(Window.partitionBy("copy_id", "copy_sha").orderBy("sha")))
              .where("nth = 1").select("whole.*"))
     return once.unionByName(first)

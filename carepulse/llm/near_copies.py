@@ -21,7 +21,7 @@ compared with each other.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse.llm.components import connected_components
+from carepulse.llm.exact_copies import drop_unkept
 from carepulse.llm.words import split_words, steps
 from carepulse.session import work_folder
 
@@ -132,9 +133,11 @@ def _prefix(text: np.ndarray, run: np.ndarray, level: np.ndarray, factor: np.uin
     return run[place < keep[text]], np.append(0, np.cumsum(keep))
 
 
-def first_tokens(docs: DataFrame, width: int, percent: int, levels: np.ndarray) -> DataFrame:
+def first_tokens(docs: DataFrame, width: int, percent: int, levels: np.ndarray, extra: Sequence[str] = ()) -> DataFrame:
     """Per row: doc_id, size, digest and parities of its token set, and its first tokens in both orders.
 
+    The string columns in ``extra`` are passed on.
+
     Of n tokens, n - ceil(n * percent / 100) + 1 are enough for a set that
     similar to share one.
     """
@@ -152,10 +155,11 @@ def first_tokens(docs: DataFrame, width: int, percent: int, levels: np.ndarray)
             yield pa.record_batch({"doc_id": step.column("doc_id"), "n": n.astype(np.int64),
                                    "digest": _digests(run, n),
                                    "parities": _parities(text, run, step.num_rows),
-                                   "first": lists[0], "second": lists[1]})
+                                   "first": lists[0], "second": lists[1], **{c: step.column(c) for c in extra}})
 
-    return docs.select("doc_id", "text").mapInArrow(
-        cut_sets, "doc_id long, n long, digest long, parities array<long>, first array<long>, second array<long>")
+    return docs.select("doc_id", "text", *extra).mapInArrow(
+        cut_sets, ", ".join(["doc_id long, n long, digest long, parities array<long>, first array<long>, "
+                             "second array<long>", *[f"{c} string" for c in extra]]))
 
 
 def _digests(run: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -283,19 +287,10 @@ def _crossing_pairs(tokens: DataFrame, parities: DataFrame, percent: int) -> Dat
     return joined.unionByName(dealt.groupBy("token", "low", "high").applyInArrow(compare, "a long, b long")).distinct()
 
 
-def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Every row with the class of texts it is linked to, directly or over others.
-
-    Two texts link if their sets of ``width``-word runs have a Jaccard
-    similarity of ``percent`` / 100 or more. A text with fewer words has one
-    run, and a text without words links with nothing. A class is named by its
-    smallest doc_id, so a null id names one only if all others are null.
-    Repeated rows link like copies. Extra columns are ignored.
-
-    Returns doc_id, n_shingles, component_id.
-    """
+def _classes(docs: DataFrame, width: int, percent: int, extra: Sequence[str] = ()) -> DataFrame:
+    """Every row as a node with the smallest node of its class: doc_id, n, node, root, and ``extra``."""
     work_folder(docs.sparkSession)
-    rows = (first_tokens(docs, width, percent, common_levels(docs, width))
+    rows = (first_tokens(docs, width, percent, common_levels(docs, width), extra)
             .withColumn("node", F.monotonically_increasing_id()).checkpoint())
     group = Window.partitionBy("token")
     alike = 100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")
@@ -323,6 +318,35 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     left = tokens.join(still, "token", "left_semi")
     crossing = _crossing_pairs(left, rows.select("node", "parities"), percent)
     final = connected_components(links.unionByName(_linked(crossing, rows, docs, width, percent)))
-    named = rows.select("doc_id", "n", "node").join(final, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return (rows.select("doc_id", "n", "node", *extra).join(final, "node", "left")
+            .withColumn("root", F.coalesce("root", "node")))
+
+
+def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Every row with the class of texts it is linked to, directly or over others.
+
+    Two texts link if their sets of ``width``-word runs have a Jaccard
+    similarity of ``percent`` / 100 or more. A text with fewer words has one
+    run, and a text without words links with nothing. A class is named by its
+    smallest doc_id, so a null id names one only if all others are null.
+    Repeated rows link like copies. Extra columns are ignored.
+
+    Returns doc_id, n_shingles, component_id.
+    """
+    named = _classes(docs, width, percent)
     names = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return (named.join(names, "root").select("doc_id", F.col("n").alias("n_shingles"), "component_id"))
+
+
+def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with all its columns and one row of each class that ``near_copies`` finds.
+
+    The row with the smallest doc_id stays, a null id only if all others are
+    null. Of different texts with that id, the one with the smallest digest stays.
+    """
+    sha = F.sha2(F.coalesce("text", F.lit("")), 256)
+    keyed = docs.select("doc_id", "text", sha.alias("text_sha256"))
+    rows = _classes(keyed, width, percent, ["text_sha256"]).checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_sha256", "node"))["node"]
+    groups = rows.groupBy("root").agg(first.alias("first"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    return drop_unkept(docs, rows.join(groups, "root").withColumn("kept", F.col("node") == F.col("first")))

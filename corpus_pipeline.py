@@ -39,9 +39,7 @@ def one_of_equal_texts(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def one_of_similar_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each class of near copies, the one with the smallest id."""
-    classes = near_copies.near_copies(docs.select("doc_id", "text"), width=5, percent=80)
-    dropped = classes.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return near_copies.drop_near_copies(docs, width=5, percent=80)
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -43,6 +43,19 @@ def test_stages_take_effect_one_after_the_other(spark, docs):
     assert decoded == sorted(r["text"].encode() for r in docs.select("text").collect())
 
 
+def test_near_copies_go_by_row_where_ids_are_null_or_repeated(spark):
+    near, other = [" ".join([*BASE, end]) for end in ("a", "b", "c", "d")], [f"o{i}" for i in range(40)]
+    nulls = [" ".join([*other, end]) for end in ("x", "y")]
+    rows = [(1, near[0]), (2, near[1]), (2, "another text with id two"), (1, near[2]), (None, near[3]),
+            (None, "another text without id"), (None, nulls[0]), (None, nulls[1]), (5, "twice the same row"), (5, "twice the same row")]
+    kept = corpus_pipeline.one_of_similar_texts(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    texts = [r["text"] for r in kept]
+    assert [r["doc_id"] for r in kept if r["text"] in near] == [1]
+    assert len([t for t in texts if t in nulls]) == 1
+    assert sorted(t for t in texts if t not in near + nulls) == [
+        "another text with id two", "another text without id", "twice the same row"]
+
+
 def test_stages_take_empty_tables(spark, docs):
     none = docs.where(F.lit(False))
     for _, stage in corpus_pipeline.STAGES:
