@@ -18,18 +18,26 @@ from carepulse.session import work_folder
 from carepulse.sources.tables import read_table
 
 
+#: Least score of a document whose language isn't given: all of 10,000 labelled documents in four languages reach it.
+#: Five of eight sentences in other languages scored less, and three up to 0.67, so some texts that look like a learned
+#: language still pass. With one or two learned languages, all do.
+LEAST_SCORE = 0.44
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without a letter. All others have a language, and stay.
+    """Drops documents without a letter, and those in none of the learned languages.
 
-    With no labelled document to learn from, no language can be told, and all
-    documents stay.
+    A document labelled with a learned language is in it. Any other one needs a
+    score of ``LEAST_SCORE``. With no labelled document to learn from, no
+    language can be told, and all documents with a letter stay.
     """
     model = language_tags.train_languages(docs, docs.select("doc_id", "lang"))
     if not model.languages:
-        return docs
+        return docs.where(F.rlike("text", F.lit(r"\p{L}")))
     whole = docs.select(F.struct(*docs.columns).alias("document"), "text")
     told = language_tags.tag_documents(whole, model, keep=["document"])
-    return told.where(F.col("lang_pred") != language_tags.UNKNOWN).select("document.*")
+    known = F.col("document.lang").isin(model.languages) | (F.col("score") >= LEAST_SCORE)
+    return told.where((F.col("lang_pred") != language_tags.UNKNOWN) & known).select("document.*")
 
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -43,6 +43,26 @@ def test_stages_take_effect_one_after_the_other(spark, docs):
     assert decoded == sorted(r["text"].encode() for r in docs.select("text").collect())
 
 
+def test_texts_in_no_learned_language_go(spark, sf001):
+    # Made up: plain sentences in Finnish, Polish, Russian and Greek.
+    foreign = ["Tämä on tavallinen suomenkielinen lause, jossa kerrotaan säästä ja ihmisistä kaupungissa.",
+               "To jest zwykłe zdanie po polsku o pogodzie i ludziach w mieście.",
+               "Это обычное предложение на русском языке о погоде и людях в городе.",
+               "Το σημερινό κείμενο είναι στα ελληνικά και μιλά για τον καιρό"]
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    # A tenth of the clean documents has no label.
+    clean = docs.withColumn("lang", F.when(F.col("doc_id") % 10 != 0, F.col("lang")))
+    more = spark.createDataFrame([(-1 - i, text, None) for i, text in enumerate(foreign)], clean.schema)
+    left = corpus_pipeline.known_language(spark, clean.unionByName(more), "")
+    assert sorted(r["doc_id"] for r in left.collect()) == sorted(r["doc_id"] for r in docs.collect())
+
+
+def test_texts_without_a_letter_go_even_if_no_language_is_known(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    left = corpus_pipeline.known_language(spark, unlabelled, "")
+    assert sorted(r["doc_id"] for r in left.collect()) == [3, 4, 5, 6, 6, 6, 7, 8, 9]
+
+
 def test_near_copies_go_by_row_where_ids_are_null_or_repeated(spark):
     near, other = [" ".join([*BASE, end]) for end in ("a", "b", "c", "d")], [f"o{i}" for i in range(40)]
     nulls = [" ".join([*other, end]) for end in ("x", "y")]
