@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.llm import exact_copies as copies
-from carepulse.llm import byte_pairs, language_tags, near_copies, quality_ranking, quality_rules, source_mixing, toxicity, url_rules
+from carepulse.llm import (byte_pairs, filter_audit, infilling, language_tags, near_copies, quality_ranking, quality_rules, secrets,
+                           source_mixing, toxicity, url_rules)
 from carepulse.llm.samples import fold
 from carepulse.sources.tables import read_table
 
@@ -88,3 +89,28 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's host, path, winning URL rule and verdict."""
     return url_rules.judge_urls(read_table(spark, folder, "pages"), url_rules.rule_table(spark, URL_RULES))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts and a digest of what the patterns find, and all spans as text."""
+    found = secrets.find_secrets(read_table(spark, folder, "documents"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    patterns = F.filter("spans", lambda s: s["kind"] != secrets.KINDS[secrets.FORMAT])
+    return found.select("doc_id", *[of(kind) for kind in secrets.KINDS[:secrets.FORMAT]],
+                        F.sha2(joined(patterns), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove per source, in every order that they could run in."""
+    return filter_audit.filter_interactions(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Form of every document's fill-in-the-middle output, with digests of it and of the text restored from it."""
+    return infilling.output_digests(read_table(spark, folder, "documents"))
