@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carepulse.operators.versions import current_bills, current_stays
 from carepulse.plans import admissions_reports as R
 from carepulse.plans import chart_series as C
-from carepulse.plans import clusters
+from carepulse.plans import bed_forecast, clusters
 from carepulse.plans import quality as Q
 from carepulse.plans import revenue_panels as P
 from carepulse.plans import stay_insights as SI
@@ -143,6 +143,10 @@ def busiest_doctors(spark, folder): return C.busiest_doctors(_stays(spark, folde
 def weekday_series(spark, folder): return C.weekday_series(_stays(spark, folder))
 
 
+def chart_datasets(spark, folder):
+    return C.write_chart_datasets(_stays(spark, folder), _new_folder(spark, "charts"))
+
+
 def top_revenue_diagnoses(spark, folder):
     return P.top_revenue_diagnoses(_stays(spark, folder), _bills(spark, folder))
 
@@ -244,7 +248,7 @@ def readmissions_within_30_days(spark, folder): return TR.readmissions_within_da
 def patient_retention_cohorts(spark, folder): return TR.patient_retention_cohorts(_stays(spark, folder))
 def approx_patients_by_month(spark, folder): return TR.approx_patients_by_month(_table(spark, folder, "admissions"))
 def approx_stay_quantiles(spark, folder): return TR.approx_stay_quantiles(_stays(spark, folder))
-
+def bed_demand_forecast(spark, folder): return bed_forecast.bed_demand_forecast(_stays(spark, folder))
 
 
 def patient_value_clusters(spark, folder):
@@ -253,4 +257,4 @@ def patient_value_clusters(spark, folder):
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "annotations", "current_bills", "current_stays", "read_table", "read_tables",
-    "INPUT_TABLES", "R", "C", "Q", "P", "SI", "ST", "TR", "uuid", "work_folder", "registry", "uploads", "clusters"}]
+    "INPUT_TABLES", "R", "C", "Q", "P", "SI", "ST", "TR", "uuid", "work_folder", "registry", "uploads", "clusters", "bed_forecast"}]

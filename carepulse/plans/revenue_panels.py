@@ -16,6 +16,7 @@ from carepulse.functions.rounding import percent, ratio
 from carepulse.operators.ranking import dense_rank_desc, small_rank, top_k
 from carepulse.operators.shares import growth_pct, with_previous, with_share
 from carepulse.operators.versions import billed_stays
+from carepulse.session import written
 
 LOS = M.LOS
 GROSS, NET, INSURED, DISCOUNT, OOP = (
@@ -149,10 +150,10 @@ def doctor_scorecard(doctors: DataFrame, stays: DataFrame, bills: DataFrame,
         F.coalesce("emergencies", zero).alias("emergencies"),
         F.coalesce("gross", zero).alias("gross"),
         F.coalesce("net", zero).alias("net"))
-    card = card.withColumn("net_per_admission", ratio(F.col("net"), F.col("admissions"), 0))
-    card = dense_rank_desc(card, "net", "net_rank")
-    card = dense_rank_desc(card, "admissions", "volume_rank")
-    return card
+    # Ranking reads the card several times.
+    card = written(card.withColumn("net_per_admission", ratio(F.col("net"), F.col("admissions"), 0)), "doctor-card")
+    card = dense_rank_desc(card, "net", "net_rank", tie="doctor_id")
+    return dense_rank_desc(card, "admissions", "volume_rank", tie="doctor_id")
 
 
 def doctor_department_scorecard(doctors: DataFrame, stays: DataFrame, bills: DataFrame) -> DataFrame:
@@ -167,7 +168,7 @@ def doctor_department_scorecard(doctors: DataFrame, stays: DataFrame, bills: Dat
         ratio(F.col("__los_sum"), F.col("__los_n"), 1).alias("avg_los"),
         "emergencies", "net",
         ratio(F.col("net"), F.col("admissions"), 0).alias("net_per_admission"))
-    return dense_rank_desc(card, "net", "net_rank")
+    return dense_rank_desc(written(card, "doctor-card"), "net", "net_rank", tie="doctor_id")
 
 
 def department_scorecard(stays: DataFrame, bills: DataFrame) -> DataFrame:

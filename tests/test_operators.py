@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carepulse.functions.rounding import percent, ratio
 from carepulse.operators.expand import explode_range, repeat_rows
-from carepulse.operators.ranking import dense_rank_desc
+from carepulse.operators.ranking import dense_rank_desc, numbered
 from carepulse.operators.versions import latest_versions
 
 
@@ -60,12 +60,28 @@ def test_dense_rank_matches_window(spark):
     rng = random.Random(5)
     rows = [(i, rng.choice([None, 0, 5, 5, 7, 9, 9, 9, 100, -3])) for i in range(300)]
     df = spark.createDataFrame(rows, "id long, v long")
-    got = {r.id: r.rk for r in dense_rank_desc(df, "v", "rk", partitions=7).collect()}
+    got = {r.id: r.rk for r in dense_rank_desc(df, "v", "rk", tie="id", partitions=7).collect()}
     want = {r.id: r.rk for r in df.withColumn("rk", F.when(F.col("v").isNotNull(), F.dense_rank().over(
         Window.orderBy(F.desc("v"))))).collect()}
     assert got == want
 
 
+def test_equal_values_are_ranked_over_many_ranges(spark):
+    df = spark.range(5000).withColumn("v", F.when(F.col("id") < 20, F.col("id")).otherwise(0))
+    ranked = dense_rank_desc(df, "v", "rk", tie="id", partitions=16)
+    assert {(r.v, r.rk) for r in ranked.select("v", "rk").distinct().collect()} == {(v, 20 - v) for v in range(20)}
+    written = spark.read.parquet(ranked.inputFiles()[0].rsplit("/", 1)[0])
+    assert written.groupBy("__range").count().agg(F.max("count")).first()[0] < 1500
+
+
+def test_numbers_follow_the_order_within_groups(spark):
+    rows = [(i % 3 // 2, i * 7 % 100, i) for i in range(400)]
+    df = spark.createDataFrame(rows, "g long, v long, id long")
+    got = {r.id: r.n for r in numbered(df, ["g"], [F.desc("v"), F.col("id")], "n", partitions=9).collect()}
+    want = {r[2]: n for g in (0, 1) for n, r in enumerate(sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2])), 1)}
+    assert got == want
+
+
 def test_latest_versions_keeps_latest_with_nulls(spark):
     # Made-up versions of two stays: a correction, an older late arrival and an exact copy.
     rows = [(1, 10, "2024-01-01 00:00:00", 3), (1, 11, "2024-01-05 00:00:00", None),
