@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from carepulse.operators.versions import current_bills, current_stays
 from carepulse.plans import admissions_reports as R
 from carepulse.plans import chart_series as C
-from carepulse.plans import bed_forecast, clusters
+from carepulse.plans import bed_forecast, clusters, drilldown
+from carepulse.plans import branch_comparisons as comparisons
 from carepulse.plans import quality as Q
 from carepulse.plans import revenue_panels as P
+from carepulse.plans import stay_history as history
 from carepulse.plans import stay_insights as SI
 from carepulse.plans import stay_tables as ST
 from carepulse.plans import trends as TR
@@ -241,6 +243,27 @@ def stay_dashboard_extract(spark, folder):
     return ST.write_dashboard_extract(extract, _new_folder(spark, "dashboard_extract"))
 
 
+def stay_history(spark, folder):
+    return history.write_stay_history(_table(spark, folder, "admissions"), _table(spark, folder, "billing"), _new_folder(spark, "stay_history"))
+
+
+# ----------------------------------------------------------- fair comparisons ---
+
+def case_mix_stay_index(spark, folder): return comparisons.case_mix_stay_index(_stays(spark, folder))
+
+
+def revenue_growth_drivers(spark, folder):
+    return comparisons.revenue_growth_drivers(_stays(spark, folder), _bills(spark, folder))
+
+
+def first_year_value_by_source(spark, folder):
+    return comparisons.first_year_value_by_source(_stays(spark, folder), _bills(spark, folder))
+
+
+def region_time_drilldown(spark, folder):
+    return drilldown.region_time_drilldown(_stays(spark, folder), _bills(spark, folder), _table(spark, folder, "branches"))
+
+
 # ------------------------------------------------------------------- trends ---
 
 def daily_bed_census(spark, folder): return TR.daily_bed_census(_stays(spark, folder))
@@ -253,8 +276,3 @@ def bed_demand_forecast(spark, folder): return bed_forecast.bed_demand_forecast(
 
 def patient_value_clusters(spark, folder):
     return clusters.patient_value_clusters(P.patient_lifetime_value(_stays(spark, folder), _bills(spark, folder)))
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "annotations", "current_bills", "current_stays", "read_table", "read_tables",
-    "INPUT_TABLES", "R", "C", "Q", "P", "SI", "ST", "TR", "uuid", "work_folder", "registry", "uploads", "clusters", "bed_forecast"}]
