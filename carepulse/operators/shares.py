@@ -1,9 +1,9 @@
 """Shares of a total and growth against the previous row.
 
-A share needs the grand total next to every group. Instead of a window with
-no partition (which moves all rows into one task), the total is a scalar
-subquery: a global aggregate computed once, with partial aggregation on every
-partition, whose single value is handed to every task as a constant.
+A share needs the grand total next to every group. The grouped rows are
+written once, and the total comes from them. So the rows behind the groups
+are read once, and no window without a partition moves all groups into one
+task.
 """
 
 from __future__ import annotations
@@ -12,19 +12,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions.rounding import percent
+from carepulse.session import written
 
 
-def with_total(df: DataFrame, column: str, total_name: str) -> DataFrame:
-    """Attach ``sum(column)`` over all rows as ``total_name``."""
-    return df.withColumn(total_name, df.agg(F.sum(column)).scalar())
+def with_totals(groups: DataFrame, totals: dict[str, str]) -> DataFrame:
+    """Attach the sum over all rows of each column in ``totals``, under the name given for it."""
+    groups = written(groups, "groups")
+    sums = groups.agg(*[F.sum(column).alias(name) for column, name in totals.items()])
+    return groups.withColumns({name: sums.select(name).scalar() for name in totals.values()})
 
 
-def with_share(df: DataFrame, column: str, share_name: str, decimals: int = 1) -> DataFrame:
-    """Attach 100 · column / sum(column), half away from zero; null if the sum is 0."""
-    total_name = f"__total_{column}"
-    return (with_total(df, column, total_name)
-            .withColumn(share_name, percent(F.col(column), F.col(total_name), decimals))
-            .drop(total_name))
+def with_shares(groups: DataFrame, shares: dict[str, str], decimals: int = 1) -> DataFrame:
+    """Attach 100 · column / sum(column) for each column in ``shares``, half away from zero; null if the sum is 0."""
+    totals = {column: f"__total_{column}" for column in shares}
+    return (with_totals(groups, totals)
+            .withColumns({name: percent(F.col(column), F.col(totals[column]), decimals) for column, name in shares.items()})
+            .drop(*totals.values()))
 
 
 def with_previous(df: DataFrame, value: str, order: str, previous_name: str,

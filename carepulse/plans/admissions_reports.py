@@ -19,7 +19,7 @@ from carepulse.functions import measures as M
 from carepulse.functions.rounding import percent, ratio, round_double, scaled_quotient
 from carepulse.operators.expand import explode_range, repeat_rows
 from carepulse.operators.ranking import small_rank, top_k
-from carepulse.operators.shares import growth_pct, with_previous, with_share
+from carepulse.operators.shares import growth_pct, with_previous, with_shares, with_totals
 
 LOS = M.LOS
 
@@ -104,7 +104,7 @@ def volume_by_weekday(stays: DataFrame, week_start: str = "sunday") -> DataFrame
 
 def _mix(stays: DataFrame, key: str) -> DataFrame:
     counts = stays.groupBy(key).agg(M.rows().alias("admissions"))
-    return with_share(counts, "admissions", "share_pct", 1).orderBy(F.desc("admissions"), F.asc_nulls_last(key))
+    return with_shares(counts, {"admissions": "share_pct"}).orderBy(F.desc("admissions"), F.asc_nulls_last(key))
 
 
 def admission_type_mix(stays: DataFrame) -> DataFrame:
@@ -163,7 +163,7 @@ def referral_by_type_discovered(stays: DataFrame) -> DataFrame:
 def room_mix(stays: DataFrame) -> DataFrame:
     """Stays, share and mean stay per room class as stored."""
     counts = stays.groupBy("room_class").agg(M.rows().alias("admissions"), M.mean_rounded(LOS, 2).alias("avg_los"))
-    return (with_share(counts, "admissions", "share_pct", 1)
+    return (with_shares(counts, {"admissions": "share_pct"})
             .select("room_class", "admissions", "share_pct", "avg_los")
             .orderBy(F.desc("admissions"), F.asc_nulls_last("room_class")))
 
@@ -232,17 +232,6 @@ def branch_emergency_dense_rank(stays: DataFrame) -> DataFrame:
     return branch_emergency_rank(stays, dense=True)
 
 
-def _with_global_los(df: DataFrame, stays: DataFrame) -> DataFrame:
-    """Attach the sum and count of non-null stay lengths over all stays.
-
-    Both are scalar subqueries over one global aggregate, which Spark merges
-    and runs once.
-    """
-    overall = stays.agg(F.sum(LOS).alias("s"), F.count(LOS).alias("n"))
-    return (df.withColumn("__g_sum", overall.select("s").scalar())
-            .withColumn("__g_n", overall.select("n").scalar()))
-
-
 def _above_average(stays: DataFrame, key: str, compare_rounded_global: bool) -> DataFrame:
     """Groups whose mean stay, rounded to 2 decimals, beats the overall mean.
 
@@ -253,7 +242,7 @@ def _above_average(stays: DataFrame, key: str, compare_rounded_global: bool) ->
     groups = stays.groupBy(key).agg(
         M.rows().alias("admissions"), F.sum(LOS).alias("__sum"), F.count(LOS).alias("__n"),
         F.max(LOS).alias("max_los"))
-    g = _with_global_los(groups, stays)
+    g = with_totals(groups, {"__sum": "__g_sum", "__n": "__g_n"})
     q = scaled_quotient(F.col("__sum"), F.col("__n"), 2)
     wide = "decimal(38,0)"
     if compare_rounded_global:
@@ -316,7 +305,7 @@ def running_admissions(stays: DataFrame, chunk_size: int | None = None) -> DataF
 def top_diagnoses(stays: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most frequent diagnosis groups; shares are of all stays (before the cut)."""
     counts = stays.groupBy("diagnosis_group").agg(M.rows().alias("admissions"), M.mean_rounded(LOS, 2).alias("avg_los"))
-    shared = with_share(counts, "admissions", "share_pct", 1)
+    shared = with_shares(counts, {"admissions": "share_pct"})
     return top_k(shared, [F.desc("admissions"), F.asc_nulls_last("diagnosis_group")], n)
 
 
@@ -352,7 +341,7 @@ def visit_segments(stays: DataFrame) -> DataFrame:
     """Patients bucketed by number of stays: 1, 2, 3-5, 6 or more."""
     per_patient = stays.groupBy("patient_id").agg(M.rows().alias("__visits"))
     segments = per_patient.groupBy(M.visit_segment(F.col("__visits")).alias("segment")).agg(M.rows().alias("patients"))
-    return with_share(segments, "patients", "share_pct", 1).orderBy(F.desc("patients"), "segment")
+    return with_shares(segments, {"patients": "share_pct"}).orderBy(F.desc("patients"), "segment")
 
 
 def frequent_patients(stays: DataFrame, n: int = 10) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carepulse.functions import measures as M
 from carepulse.functions.rounding import percent
 from carepulse.operators.ranking import numbered, top_k
-from carepulse.operators.shares import with_share
+from carepulse.operators.shares import with_shares
 from carepulse.plans import admissions_reports as R
 from carepulse.session import written
 
@@ -61,7 +61,7 @@ def weekday_series(stays: DataFrame) -> DataFrame:
 def share_series(df: DataFrame, label: str, value: str) -> DataFrame:
     """``label``, ``value`` and ``share_pct`` of a grouped result, for a pie chart."""
     series = df.select(F.col(label).alias("label"), F.col(value).alias("value"))
-    return with_share(series, "value", "share_pct", 1)
+    return with_shares(series, {"value": "share_pct"})
 
 
 def ordered_series(df: DataFrame, label: str, values: list[str],

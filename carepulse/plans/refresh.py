@@ -12,8 +12,9 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -144,34 +145,57 @@ def _in_parallel(tasks: list[Callable[[], tuple]], parallelism: int) -> list[tup
         return list(pool.map(lambda task: task(), tasks))
 
 
-def export_tables(spark: SparkSession, tables: dict[str, tuple[str, DataFrame | None]], folder: str,
+def _hadoop_path(spark: SparkSession, path: str):
+    """A path with the file system that holds it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _counted_write(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Writes ``df`` with ``write`` and returns its number of rows, counted on the way."""
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("rows")))
+    return seen.get["rows"]
+
+
+Make = Callable[[], DataFrame]
+
+
+def export_tables(spark: SparkSession, tables: dict[str, tuple[str, Make]], folder: str,
                   parallelism: int = 4) -> DataFrame:
     """Write every non-empty table as a CSV folder and return a manifest.
 
-    ``tables`` maps a name to ``(kind, DataFrame or None)``; a None or an
-    empty table is listed as skipped. Row counts are read back from what
-    was written. Up to ``parallelism`` tables are written at the same time.
+    ``tables`` maps a name to ``(kind, make)``. ``make`` builds the table, and
+    raises ValueError if its input lacks columns, which lists it as skipped.
+    Each table is computed once, and its rows are counted while it is written.
+    The folder of one that turns out empty is removed again if this run made it. Up to
+    ``parallelism`` tables are built and written at the same time.
     """
-    def export(name: str, kind: str, df: DataFrame | None):
+    def export(name: str, kind: str, make: Make):
         def run() -> tuple:
-            if df is None:
+            try:
+                df = make()
+            except ValueError:
                 return (name, kind, "skipped: not available", None, None, None)
-            if df.limit(1).count() == 0:
-                return (name, kind, "skipped: empty", 0, len(df.columns), None)
-            path = f"{folder.rstrip('/')}/{name}"
-            write_csv(df, path)
-            rows = spark.read.option("header", True).csv(path).count()
-            return (name, kind, "written", rows, len(df.columns), path)
+            path, files = _hadoop_path(spark, f"{folder.rstrip('/')}/{name}")
+            own = not files.exists(path)
+            rows = _counted_write(df, lambda out: write_csv(out, path.toString()))
+            if rows:
+                return (name, kind, "written", rows, len(df.columns), path.toString())
+            if own:
+                files.delete(path, True)
+            return (name, kind, "skipped: empty", 0, len(df.columns), None)
         return run
 
-    entries = _in_parallel([export(name, kind, df) for name, (kind, df) in tables.items()], parallelism)
+    entries = _in_parallel([export(name, kind, make) for name, (kind, make) in tables.items()], parallelism)
     return spark.createDataFrame(entries, MANIFEST_SCHEMA)
 
 
-def _write_parquet(spark: SparkSession, name: str, kind: str, df: DataFrame, path: str):
+def _write_parquet(name: str, kind: str, make: Make, path: str):
     def run() -> tuple:
-        df.write.mode("overwrite").parquet(path)
-        return (name, kind, "written", spark.read.parquet(path).count(), len(df.columns), path)
+        df = make()
+        rows = _counted_write(df, lambda out: out.write.mode("overwrite").parquet(path))
+        return (name, kind, "written", rows, len(df.columns), path)
     return run
 
 
@@ -181,17 +205,13 @@ def export_report_tables(spark: SparkSession, tables: dict[str, DataFrame], out:
     return export_tables(spark, _export_set(inputs), f"{out.rstrip('/')}/csv")
 
 
-def _export_set(inputs: Inputs) -> dict[str, tuple[str, DataFrame | None]]:
-    exported: dict[str, tuple[str, DataFrame | None]] = {
-        "admissions": ("input", R.enrich_admissions(inputs.stays)),
-        **{name: ("input", getattr(inputs, name)) for name in INPUT_TABLES if name != "admissions"},
+def _export_set(inputs: Inputs) -> dict[str, tuple[str, Make]]:
+    exported: dict[str, tuple[str, Make]] = {
+        "admissions": ("input", lambda: R.enrich_admissions(inputs.stays)),
+        **{name: ("input", partial(getattr, inputs, name)) for name in INPUT_TABLES if name != "admissions"},
     }
-    exported.update({name: ("report", fn(inputs)) for name, fn in EXPORTED_REPORTS.items()})
-    for name, fn in PANELS.items():
-        try:
-            exported[name] = ("panel", fn(inputs))
-        except ValueError:  # a panel whose optional columns are missing
-            exported[name] = ("panel", None)
+    for kind, group in (("report", EXPORTED_REPORTS), ("panel", PANELS)):
+        exported.update({name: (kind, partial(fn, inputs)) for name, fn in group.items()})
     return exported
 
 
@@ -209,7 +229,7 @@ def dashboard_refresh(spark: SparkSession, tables: dict[str, DataFrame], out: st
         raise ValueError(f"admissions lacks required columns: {missing}")
     inputs = materialise(spark, tables, f"{out}/_work")
     manifest = export_tables(spark, _export_set(inputs), f"{out}/csv")
-    tasks = [_write_parquet(spark, name, kind, fn(inputs), f"{out}/{kind}/{name}")
+    tasks = [_write_parquet(name, kind, partial(fn, inputs), f"{out}/{kind}/{name}")
              for kind, group in (("summary", SUMMARY_REPORTS), ("chart", CHARTS)) for name, fn in group.items()]
     extras = _in_parallel(tasks, 4)
     return manifest.unionByName(spark.createDataFrame(extras, MANIFEST_SCHEMA))
@@ -229,13 +249,13 @@ def warehouse_report_run(spark: SparkSession, out: str, prefix: str = "") -> Dat
     tables = {name: scan_table(spark, f"{prefix}{name}") for name in WAREHOUSE_TABLES}
     current_stays(tables["admissions"]).write.mode("overwrite").parquet(f"{out}/_work/current_stays")
     stays = spark.read.parquet(f"{out}/_work/current_stays")
-    outputs: dict[str, tuple[str, DataFrame]] = {
-        f"preview_{name}": ("preview", Q.preview(df)) for name, df in tables.items()}
-    outputs["column_types"] = ("schema", Q.describe_schema(spark, tables))
+    outputs: dict[str, tuple[str, Make]] = {
+        f"preview_{name}": ("preview", partial(Q.preview, df)) for name, df in tables.items()}
+    outputs["column_types"] = ("schema", partial(Q.describe_schema, spark, tables))
     inputs = Inputs(admissions=tables["admissions"], billing=tables["billing"], branches=tables["branches"],
                     doctors=tables["doctors"], departments=tables["departments"], patients=None, stays=stays,
                     bills=None)
     for group in (SUMMARY_REPORTS, EXPORTED_REPORTS):
-        outputs.update({name: ("report", fn(inputs)) for name, fn in group.items()})
-    tasks = [_write_parquet(spark, name, kind, df, f"{out}/{name}") for name, (kind, df) in outputs.items()]
+        outputs.update({name: ("report", partial(fn, inputs)) for name, fn in group.items()})
+    tasks = [_write_parquet(name, kind, make, f"{out}/{name}") for name, (kind, make) in outputs.items()]
     return spark.createDataFrame(_in_parallel(tasks, 4), MANIFEST_SCHEMA)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from carepulse.functions import measures as M
 from carepulse.functions.rounding import percent, ratio
 from carepulse.operators.ranking import dense_rank_desc, small_rank, top_k
-from carepulse.operators.shares import growth_pct, with_previous, with_share
+from carepulse.operators.shares import growth_pct, with_previous, with_shares
 from carepulse.operators.versions import billed_stays
 from carepulse.session import written
 
@@ -210,8 +210,7 @@ def room_revenue(stays: DataFrame, bills: DataFrame) -> DataFrame:
             .select("*",
                     ratio(F.col("net"), F.col("admissions"), 0).alias("net_per_admission"),
                     ratio(F.col("gross"), F.col("admissions"), 0).alias("gross_per_admission")))
-    card = with_share(card, "admissions", "share_pct", 1)
-    card = with_share(card, "net", "net_share_pct", 1)
+    card = with_shares(card, {"admissions": "share_pct", "net": "net_share_pct"})
     return card.orderBy(F.desc("net"), "room_class")
 
 
@@ -229,7 +228,7 @@ def payment_mix(bills: DataFrame) -> DataFrame:
             .agg(M.rows().alias("transactions"),
                  *_money(("gross", GROSS), ("net", NET), ("out_of_pocket", OOP)))
             .withColumn("net_per_transaction", ratio(F.col("net"), F.col("transactions"), 0)))
-    return with_share(card, "transactions", "share_pct", 1).orderBy(
+    return with_shares(card, {"transactions": "share_pct"}).orderBy(
         F.desc("net"), "payment_method", "payment_status")
 
 
@@ -271,8 +270,7 @@ def referral_revenue(stays: DataFrame, bills: DataFrame) -> DataFrame:
             .select("*",
                     ratio(F.col("net"), F.col("admissions"), 0).alias("net_per_admission"),
                     percent(F.col("executive"), F.col("admissions"), 1).alias("executive_pct")))
-    card = with_share(card, "admissions", "share_pct", 1)
-    card = with_share(card, "net", "net_share_pct", 1)
+    card = with_shares(card, {"admissions": "share_pct", "net": "net_share_pct"})
     return card.orderBy(F.desc("net"), "referral_source")
 
 
@@ -301,8 +299,7 @@ def lifetime_value_segments(stays: DataFrame, bills: DataFrame) -> DataFrame:
         F.avg("bed_days").alias("avg_bed_days"),
         F.avg("net").alias("avg_ltv"),
         F.sum("net").alias("net"))
-    segments = with_share(segments, "patients", "share_pct", 1)
-    segments = with_share(segments, "net", "net_share_pct", 1)
+    segments = with_shares(segments, {"patients": "share_pct", "net": "net_share_pct"})
     return segments.orderBy(F.desc("avg_ltv"), "segment")
 
 
@@ -382,7 +379,7 @@ def specialty_revenue(doctors: DataFrame, stays: DataFrame, bills: DataFrame,
         ratio(F.sum("__los_sum"), F.sum("__los_n"), 1).alias("avg_los"),
         F.coalesce(F.sum("__net"), zero).alias("net"))
     card = card.withColumn("net_per_admission", ratio(F.col("net"), F.col("admissions"), 0))
-    return with_share(card, "net", "net_share_pct", 1).orderBy(F.desc("net"), "specialty")
+    return with_shares(card, {"net": "net_share_pct"}).orderBy(F.desc("net"), "specialty")
 
 
 # -------------------------------------------------------------------- charts ---
@@ -401,4 +398,4 @@ def room_revenue_shares(stays: DataFrame, bills: DataFrame) -> DataFrame:
     card = (billed_stays(stays, bills).where(F.col("room_class").isNotNull())
             .groupBy(F.col("room_class").alias("label"))
             .agg(*_money(("value", NET))))
-    return with_share(card, "value", "share_pct", 1).orderBy(F.desc("value"), "label")
+    return with_shares(card, {"value": "share_pct"}).orderBy(F.desc("value"), "label")

@@ -13,6 +13,7 @@ from carepulse.functions.measures import ADMISSION_TYPES, ROOM_CLASSES, period,
 from carepulse.operators.versions import billed_stays
 from carepulse.plans.stay_insights import folded
 from carepulse.sources import uploads
+from carepulse.streaming.upsert import latest_version_number, read_current, write_version
 
 #: The labels that reports look for, per category column.
 LABELS = {
@@ -44,11 +45,14 @@ def unknown_categories(stays: DataFrame) -> DataFrame:
 
 
 def write_conformed_stays(stays: DataFrame, out: str) -> DataFrame:
-    """Writes ``stays`` with conformed categories, and ``unknown_categories``."""
+    """Writes ``stays`` with conformed categories, and ``unknown_categories``.
+
+    Both are tables of versions, so ``stays`` may come from ``out`` itself.
+    """
     spark = stays.sparkSession
-    conform_categories(stays).write.mode("overwrite").parquet(f"{out}/stays")
-    written = spark.read.parquet(f"{out}/stays")
-    unknown_categories(written).write.mode("overwrite").parquet(f"{out}/unknown_categories")
+    write_version(f"{out}/stays", conform_categories(stays))
+    written = read_current(spark, f"{out}/stays")
+    write_version(f"{out}/unknown_categories", unknown_categories(written))
     return written
 
 
@@ -79,19 +83,22 @@ def write_dashboard_extract(extract: DataFrame, out: str) -> DataFrame:
 def merge_uploads(stays: DataFrame, lines: DataFrame, out: str) -> DataFrame:
     """Adds uploaded stays to the existing ones, and counts both per branch and month.
 
-    Writes ``stays`` (merged), ``quarantine`` (rejected lines with a reason)
-    and ``clashes`` (uploaded rows whose stay exists already, which holds
-    unchanged). Every id is added once at most, so a rerun, or a merge into
-    its own result, adds nothing.
+    Each merge writes a new version of the table ``<out>/stays``, which
+    ``read_current`` reads. So ``stays`` may be that table, and a stopped merge
+    leaves it as it was. Below ``<out>/merges/<version>`` are ``quarantine``
+    (rejected lines with a reason) and ``clashes`` (uploaded rows whose stay
+    exists already, which holds unchanged). Every id is added once at most, so
+    merging the same lines again adds nothing.
     """
     spark = stays.sparkSession
-    uploads.ingest_uploads(lines, out)
-    uploaded = spark.read.parquet(f"{out}/admissions")
+    table = f"{out}/stays"
+    run = f"{out}/merges/{(latest_version_number(spark, table) or 0) + 1}"
+    uploads.ingest_uploads(lines, run)
+    uploaded = spark.read.parquet(f"{run}/admissions")
     ids = stays.select("admission_id")
-    uploaded.join(ids, "admission_id", "left_semi").write.mode("overwrite").parquet(f"{out}/clashes")
+    uploaded.join(ids, "admission_id", "left_semi").write.mode("overwrite").parquet(f"{run}/clashes")
     fresh = uploaded.join(ids, "admission_id", "left_anti").withColumn("added", F.lit(True))
-    (stays.withColumn("added", F.lit(False)).unionByName(fresh, allowMissingColumns=True)
-     .write.mode("overwrite").parquet(f"{out}/stays"))
-    return (spark.read.parquet(f"{out}/stays").groupBy("branch_id", period().alias("period"))
+    write_version(table, stays.withColumn("added", F.lit(False)).unionByName(fresh, allowMissingColumns=True))
+    return (read_current(spark, table).groupBy("branch_id", period().alias("period"))
             .agg(F.count_if(~F.col("added")).alias("stays_before"), F.count_if("added").alias("stays_added"),
                  rows().alias("stays_after")))

@@ -40,18 +40,21 @@ def read_current(spark: SparkSession, table: str) -> DataFrame | None:
     return None if number is None else spark.read.parquet(f"{table.rstrip('/')}/v={number}")
 
 
+def write_version(table: str, rows: DataFrame) -> int:
+    """Writes ``rows``, which may come from the table itself, as its next version. Returns its number."""
+    number = (latest_version_number(rows.sparkSession, table) or 0) + 1
+    rows.write.mode("overwrite").parquet(f"{table.rstrip('/')}/v={number}")
+    return number
+
+
 def merge_into_current(spark: SparkSession, table: str, updates: DataFrame, key: str, order: str) -> int:
     """Merge ``updates`` into the table, keeping the latest ``order`` per ``key``.
 
     Returns the new version number.
     """
-    number = latest_version_number(spark, table)
     current = read_current(spark, table)
     combined = updates if current is None else current.select(*updates.columns).unionByName(updates)
-    merged = latest_versions(combined, key, order)
-    new_number = 1 if number is None else number + 1
-    merged.write.mode("overwrite").parquet(f"{table.rstrip('/')}/v={new_number}")
-    return new_number
+    return write_version(table, latest_versions(combined, key, order))
 
 
 def merge_bills(spark: SparkSession, table: str, bills: DataFrame) -> int:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from carepulse.plans import refresh
@@ -34,3 +35,18 @@ def test_warehouse_run_writes_every_report(spark, odd):
                 *[f"preview_{name}" for name in refresh.WAREHOUSE_TABLES]}
     assert set(manifest) == expected and all(r.status == "written" for r in manifest.values())
     assert manifest["branch_activity"].rows == branch_activity(current_stays(read_table(spark, odd, "admissions"))).count()
+
+
+def test_dashboard_refresh_writes_reports_charts_and_skips_what_is_empty(spark, odd):
+    out = tempfile.mkdtemp(prefix="carepulse-refresh-run-")
+    tables = read_tables(spark, odd, INPUT_TABLES)
+    tables["patients"] = tables["patients"].where("false")
+    tables["billing"] = tables["billing"].drop("payment_method")
+    manifest = {r.table_name: r for r in refresh.dashboard_refresh(spark, tables, out).collect()}
+    assert set(manifest) == {*INPUT_TABLES, *refresh.EXPORTED_REPORTS, *refresh.PANELS, *refresh.SUMMARY_REPORTS, *refresh.CHARTS}
+    assert manifest["patients"].status == "skipped: empty" and not os.path.exists(f"{out}/csv/patients")
+    assert manifest["payment_mix"].status == "skipped: not available"
+    for r in manifest.values():
+        if r.status == "written":
+            reader = spark.read.option("header", True).csv if "/csv/" in r.path else spark.read.parquet
+            assert reader(r.path).count() == r.rows > 0, r.table_name
