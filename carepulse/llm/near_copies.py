@@ -12,10 +12,11 @@ A cheap test comes before that. Sets that differ in d tokens differ in at most
 d of the parities of their token counts by hash cell, and the parities of a set
 fit in 128 bytes.
 
-Classes need no list of all pairs. In a few rounds, all texts of a token are
-compared with one of them only, which settles groups of copies however large
-they are. Then texts that share a token but are still in different classes are
-compared with each other.
+Classes need no list of all pairs. First, all texts of a token are compared
+with one of them only, which settles groups of copies however large they are.
+Then texts that share a token but are still in different classes are compared
+with each other. Where many texts share a token, the task that compares them
+returns only the links that join two classes, fewer than it has texts.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.llm.components import connected_components
@@ -44,10 +45,8 @@ FILTER_BITS = 23
 PARITIES = 1024
 #: Text that one step cuts into tokens, in bytes.
 STEP = 1 << 20
-#: Rounds that compare the texts of a token with one of them.
-ROUNDS = 2
-#: Most texts of a token that are paired by a join, and texts in a block of a commoner one.
-JOINED, BLOCK = 20, 2000
+#: Most texts of a token that are paired by a join, and texts and tokens in a block of a commoner one.
+JOINED, BLOCK, BLOCK_TOKENS = 20, 2000, 2_000_000
 
 ORDERS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))
 
@@ -190,17 +189,17 @@ def _id_cells(ids: pa.Array) -> np.ndarray:
             >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
-def _candidate_filter(pairs: DataFrame) -> np.ndarray:
-    """One bit per cell: whether a text with an id of that cell is in ``pairs``. Its size is fixed."""
+def _id_filter(ids: DataFrame) -> np.ndarray:
+    """One bit per cell: whether an id of that cell is in any column of ``ids``. Its size is fixed."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(1 << FILTER_BITS, dtype=bool)
         for batch in batches:
-            found[_id_cells(batch.column("a_id"))] = True
-            found[_id_cells(batch.column("b_id"))] = True
+            for column in batch.columns:
+                found[_id_cells(column)] = True
         yield pa.record_batch({"cells": pa.array([np.packbits(found).tobytes()])})
 
-    bits = _merged(pairs.select("a_id", "b_id").mapInArrow(mark, "cells binary"), np.bitwise_or, np.uint8)
+    bits = _merged(ids.mapInArrow(mark, "cells binary"), np.bitwise_or, np.uint8)
     return np.zeros(1 << (FILTER_BITS - 3), dtype=np.uint8) if bits is None else bits
 
 
@@ -239,7 +238,7 @@ def _linked(pairs: DataFrame, rows: DataFrame, docs: DataFrame, width: int, perc
              .where(F.arrays_overlap("a_second", "b_second"))
              .select("a", "b", F.col("a_doc_id").alias("a_id"), F.col("b_doc_id").alias("b_id"), "a_n", "b_n",
                      "a_digest", "b_digest").checkpoint())
-    sets = _token_sets(docs, width, _candidate_filter(close))
+    sets = _token_sets(docs, width, _id_filter(close.select("a_id", "b_id")))
     one = sets.select(F.col("id").alias("i"), F.col("digest").alias("a_digest"), F.col("tokens").alias("a_tokens"))
     other = sets.select(F.col("id").alias("j"), F.col("digest").alias("b_digest"), F.col("tokens").alias("b_tokens"))
     shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
@@ -250,41 +249,59 @@ def _linked(pairs: DataFrame, rows: DataFrame, docs: DataFrame, width: int, perc
     return compared.select("a", "b").distinct().checkpoint()
 
 
-def _crossing_pairs(tokens: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of texts that share a token, are in different classes and may be similar enough.
+def _few_pairs(tokens: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of texts of different classes that share a rare token and are similar in size."""
+    few = tokens.where(F.col("size") <= JOINED)
+    a, b = (few.select("token", *[F.col(c).alias(f"{name}_{c}") for c in ("node", "n", "root")]) for name in "ab")
+    return (a.join(b, "token").where("a_node < b_node AND a_root <> b_root")
+            .where(100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
+            .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
+
+
+def _joining_links(tokens: DataFrame, rows: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between classes, enough to join all texts that share a common token and are similar.
 
-    The few texts of a rare token are paired by a join. A common token's texts
-    are cut into blocks, and one task compares the parities of two blocks. It
-    returns the pairs that pass, so rejected ones never become rows.
+    Tokens of much the same texts mostly have the same first text in a random
+    order. Texts meet once per such text, their hub, and not once per token. A
+    hub's texts are cut into blocks, and one task compares two blocks by their full token sets.
     """
-    sized = tokens.join(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("size")), "token")
-    few = sized.where(F.col("size") <= JOINED)
-    a, b = (few.select("token", *[F.col(c).alias(f"{name}_{c}") for c in ("node", "n", "root")]) for name in "ab")
-    joined = (a.join(b, "token").where("a_node < b_node AND a_root <> b_root")
-              .where(100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
-              .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")))
-    blocks = F.ceil(F.col("size") / BLOCK)
-    own = F.pmod(F.xxhash64("node"), blocks)
-    dealt = (sized.where(F.col("size") > JOINED).withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-             .select("token", "node", "n", "root", "own", F.least("own", "other").alias("low"),
-                     F.greatest("own", "other").alias("high")).join(parities, "node"))
+    met = (tokens.where(F.col("size") > JOINED).select("hub", "node", "root").distinct()
+           .join(rows.select("node", "doc_id", "n", "digest"), "node").checkpoint())
+    sets = (_token_sets(docs, width, _id_filter(met.select("doc_id")))
+            .groupBy("id", "digest").agg(F.first("tokens").alias("tokens")))
+    sizes = met.groupBy("hub").agg(F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum("n") / BLOCK_TOKENS)).alias("blocks"))
+    dealt = (met.join(sizes, "hub").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .join(sets.withColumnRenamed("digest", "set_digest"),
+                   (F.col("digest") == F.col("set_digest")) & F.col("doc_id").eqNullSafe(F.col("id")))
+             .select("hub", "node", "root", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "tokens"))
 
     def compare(group: pa.Table) -> pa.Table:
-        node, n, root, block = (group.column(c).to_numpy() for c in ("node", "n", "root", "own"))
-        bits = np.stack([np.asarray(x) for x in group.column("parities").to_pylist()]).astype(np.int64).view(np.uint64)
+        node, root, block = (group.column(c).to_numpy() for c in ("node", "root", "own"))
         low, high = group.column("low")[0].as_py(), group.column("high")[0].as_py()
+        sets = group.column("tokens").combine_chunks()
+        run, ends = sets.flatten().to_numpy().view(np.uint64), np.append(0, np.cumsum(sets.value_lengths().to_numpy()))
+        n = np.diff(ends)
+        bits = np.stack(_parities(np.repeat(np.arange(len(n)), n), run, len(n)).to_numpy(zero_copy_only=False)).view(np.uint64)
         others = np.flatnonzero(block == high)
-        found_a, found_b = [], []
+        joined = []
         for i in np.flatnonzero(block == low):
-            apart = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
-            alike = ((100 + percent) * apart <= (100 - percent) * (n[others] + n[i])) & (root[others] != root[i])
-            hit = others[alike & ((node[others] > node[i]) | (low != high))]
-            found_a.append(np.minimum(node[hit], node[i]))
-            found_b.append(np.maximum(node[hit], node[i]))
-        return pa.table({"a": np.concatenate(found_a or [node[:0]]), "b": np.concatenate(found_b or [node[:0]])})
-
-    return joined.unionByName(dealt.groupBy("token", "low", "high").applyInArrow(compare, "a long, b long")).distinct()
+            open_ones = others[root[others] != root[i]]
+            apart = np.bitwise_count(bits[open_ones] ^ bits[i]).sum(axis=1, dtype=np.int64)
+            near = open_ones[(100 + percent) * apart <= (100 - percent) * (n[open_ones] + n[i])]
+            if not len(near):
+                continue
+            own = np.sort(run[ends[i]:ends[i + 1]])
+            theirs = np.concatenate([run[ends[j]:ends[j + 1]] for j in near])
+            hit = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+            shared = np.add.reduceat(hit, np.cumsum(n[near]) - n[near], dtype=np.int64)
+            for j in near[100 * shared >= percent * (n[near] + n[i] - shared)]:
+                if root[j] != root[i]:
+                    joined.append((min(node[i], node[j]), max(node[i], node[j])))
+                    root = np.where(root == root[j], root[i], root)
+        return pa.table({"a": pa.array([a for a, _ in joined], type=pa.int64()), "b": pa.array([b for _, b in joined], type=pa.int64())})
+
+    return dealt.groupBy("hub", "low", "high").applyInArrow(compare, "a long, b long").checkpoint()
 
 
 def _classes(docs: DataFrame, width: int, percent: int, extra: Sequence[str] = ()) -> DataFrame:
@@ -292,7 +309,6 @@ def _classes(docs: DataFrame, width: int, percent: int, extra: Sequence[str] = (
     work_folder(docs.sparkSession)
     rows = (first_tokens(docs, width, percent, common_levels(docs, width), extra)
             .withColumn("node", F.monotonically_increasing_id()).checkpoint())
-    group = Window.partitionBy("token")
     alike = 100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")
     # Equal sets link at once, and only one text of each goes on.
     shape = ["n", "digest", F.xxhash64("parities").alias("check")]
@@ -300,24 +316,20 @@ def _classes(docs: DataFrame, width: int, percent: int, extra: Sequence[str] = (
     links = (kinds.join(kinds.groupBy("n", "digest", "check").agg(F.min("node").alias("a")), ["n", "digest", "check"])
              .where("node <> a").select("a", F.col("node").alias("b")).checkpoint())
     tokens = (rows.select("first", "node", "n").join(links.select(F.col("b").alias("node")), "node", "left_anti")
-              .select(F.explode("first").alias("token"), "node", "n", F.col("node").alias("root")))
-    for turn in range(ROUNDS):
-        # One text of each token is compared with the others that are not in its class yet.
-        pivot = F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "n", "root")).over(group)
-        mixed = F.min("root").over(group) != F.max("root").over(group)
-        tokens = (tokens.withColumn("pivot", pivot).withColumn("mixed", mixed).where("mixed")
-                  .select("token", "node", "n", "root", "pivot").checkpoint())
-        stars = (tokens.where("root <> pivot.root")
-                 .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b"),
-                         F.col("pivot.n").alias("a_n"), F.col("n").alias("b_n")).where(alike).select("a", "b").distinct())
-        links = links.unionByName(_linked(stars, rows, docs, width, percent))
-        classes = connected_components(links)
-        tokens = (tokens.select("token", "node", "n").join(classes, "node", "left")
-                  .select("token", "node", "n", F.coalesce("root", "node").alias("root")))
-    still = tokens.groupBy("token").agg((F.min("root") != F.max("root")).alias("mixed")).where("mixed").select("token")
-    left = tokens.join(still, "token", "left_semi")
-    crossing = _crossing_pairs(left, rows.select("node", "parities"), percent)
-    final = connected_components(links.unionByName(_linked(crossing, rows, docs, width, percent)))
+              .select(F.explode("first").alias("token"), "node", "n"))
+    # One text of each token, its hub, is compared with the others. A token of one text has no pairs.
+    hubs = (tokens.groupBy("token").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct(F.xxhash64("node").alias("h"), "node", "n")).alias("hub"))
+            .where("size > 1").select("token", "size", F.col("hub.node").alias("hub"), F.col("hub.n").alias("hub_n")))
+    tokens = tokens.join(hubs, "token").checkpoint()
+    stars = (tokens.where("node <> hub")
+             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"), F.col("hub_n").alias("a_n"), F.col("n").alias("b_n"))
+             .where(alike).select("a", "b").distinct())
+    links = links.unionByName(_linked(stars, rows, docs, width, percent)).checkpoint()
+    classed = tokens.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = classed.groupBy("token").agg((F.min("root") != F.max("root")).alias("mixed")).where("mixed").select("token")
+    left = classed.join(mixed, "token", "left_semi").select("token", "node", "n", "root", "size", "hub").checkpoint()
+    final = connected_components(links.unionByName(_linked(_few_pairs(left, percent), rows, docs, width, percent))
+                                 .unionByName(_joining_links(left, rows, docs, width, percent)))
     return (rows.select("doc_id", "n", "node", *extra).join(final, "node", "left")
             .withColumn("root", F.coalesce("root", "node")))
 

@@ -89,6 +89,7 @@ def brute_classes(rows, width, percent):
 def test_near_copies(spark, odd_docs, monkeypatch):
     monkeypatch.setattr(near_copies, "JOINED", 3)  # so that blocks are compared too
     monkeypatch.setattr(near_copies, "BLOCK", 10)
+    monkeypatch.setattr(near_copies, "BLOCK_TOKENS", 600)
     rng = np.random.default_rng(3)
     base = [f"w{i}" for i in range(60)]
     copies = [[w if rng.random() > share else f"n{rng.integers(1000)}" for w in base]
