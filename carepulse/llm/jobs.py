@@ -34,7 +34,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     held_out = fold(F.col("doc_id"), 5) == 0
     model = toxicity.train_toxicity(docs, labels.where(~held_out))
-    return toxicity.score_toxicity(docs, model).withColumn("held_out", held_out)
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +47,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     held_out = fold(F.col("doc_id"), 5) == 0
     model = language_tags.train_languages(docs, docs.select("doc_id", "lang").where(~held_out))
-    return language_tags.predict_languages(docs, model).withColumn("held_out", held_out)
+    return language_tags.predict_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +55,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     held_out = fold(F.col("doc_id"), 3) == 1
     model = quality_ranking.train_quality(docs, labels.where(~held_out))
-    return quality_ranking.score_quality(docs, model).withColumn("held_out", held_out)
+    return quality_ranking.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +66,8 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the weighted mix of sources takes."""
-    return source_mixing.mix_sources(read_table(spark, folder, "documents"), weights=(5, 2, 1), most=3.0)
+    mixed = source_mixing.mix_sources(read_table(spark, folder, "documents"), weights=(5, 2, 1), most=3.0)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def token_ids(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:

@@ -30,7 +30,7 @@ WHOLE_TEXT = "_whole_text"
 #: N-gram lengths. With a space at each end of a word, they hold its affixes of one to three characters too.
 ORDERS = (2, 3, 4)
 FEATURE_BITS = 16
-#: Words that are tagged together. The neighbours of a longer text's cuts don't see each other.
+#: Words that one pass runs over. Longer texts are cut into stretches, and what a stretch says of the next is carried on.
 STRETCH = 1000
 
 
@@ -66,29 +66,80 @@ def _scores(pairs: tuple[np.ndarray, np.ndarray], n_words: int, weights: np.ndar
     return np.column_stack([np.bincount(pairs[0], weights=w[pairs[1]], minlength=n_words) for w in weights.T])
 
 
-def word_chances(scores: np.ndarray, lengths: np.ndarray, switch: np.ndarray) -> np.ndarray:
-    """Each word's chances over the languages, by a forward and a backward pass.
+class Passes(NamedTuple):
+    """What a forward and a backward pass leave at each word, scaled per word."""
 
-    ``scores`` holds the sequences one after the other. All sequences advance
-    together, longest first, so that those still running are a prefix.
+    local: np.ndarray  # chance of the word's own features, by language
+    step: np.ndarray  # weight of a language and the next
+    ahead: np.ndarray  # all words up to this one
+    behind: np.ndarray  # all words after this one
+
+    def word_chances(self) -> np.ndarray:
+        """Each word's chances over the languages."""
+        both = self.ahead * self.behind
+        return both / both.sum(axis=1, keepdims=True)
+
+    def expected_steps(self, second: np.ndarray) -> np.ndarray:
+        """Expected number of steps between each two languages, into the words at ``second``."""
+        before, after = self.ahead[second - 1], (self.local * self.behind)[second]
+        total = ((before @ self.step) * after).sum(axis=1, keepdims=True)
+        return self.step * ((before / total).T @ after)
+
+
+def _scaled(rows: np.ndarray) -> np.ndarray:
+    return rows / rows.sum(axis=-1, keepdims=True)
+
+
+def _carried(local: np.ndarray, step: np.ndarray, start: np.ndarray, sizes: np.ndarray, text: np.ndarray
+             ) -> tuple[np.ndarray, np.ndarray]:
+    """What the stretches before and after each one say of its first and last word.
+
+    ``text`` numbers the text that a stretch is from. Each stretch of a cut text
+    becomes one matrix first, so that only matrices are run through in order.
     """
-    order = np.argsort(-lengths, kind="stable")
-    start = (np.cumsum(lengths) - lengths)[order]
-    sizes = lengths[order]
-    local = np.exp(scores - scores.max(axis=1, keepdims=True))
+    k = len(step)
+    before, after = np.ones((len(sizes), k)), np.ones((len(sizes), k))
+    follows = np.append(False, text[1:] == text[:-1])
+    cut = np.flatnonzero(follows | np.append(follows[1:], False))
+    through = np.eye(k)[None] * local[start[cut]][:, None, :]
+    for t in range(1, sizes[cut].max(initial=0)):
+        on = np.flatnonzero(sizes[cut] > t)
+        through[on] = (through[on] @ step) * local[start[cut[on]] + t][:, None, :]
+        through[on] /= through[on].sum(axis=(1, 2), keepdims=True)
+    matrix = dict(zip(cut.tolist(), through))
+    for s in np.flatnonzero(follows).tolist():
+        before[s] = _scaled(before[s - 1] @ matrix[s - 1] @ step)
+    for s in np.flatnonzero(follows)[::-1].tolist():
+        after[s - 1] = _scaled(step @ (matrix[s] @ after[s]))
+    return before, after
+
+
+def run_passes(scores: np.ndarray, lengths: np.ndarray, switch: np.ndarray) -> Passes:
+    """A forward and a backward pass over sequences that ``scores`` holds one after the other.
+
+    All sequences advance together, longest first, so that those still running
+    are a prefix. Those of more than ``STRETCH`` words advance in pieces.
+    """
+    local = np.exp(scores - scores.max(axis=1, keepdims=True)).astype(np.float64)
     step = np.exp(switch - switch.max())
-    ahead, behind = np.empty_like(local), np.ones_like(local)
+    pieces = -(-lengths // STRETCH)
+    text = np.repeat(np.arange(len(lengths)), pieces)
+    place = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    sizes = np.minimum(lengths[text] - place * STRETCH, STRETCH)
+    start = np.cumsum(sizes) - sizes
+    before, after = _carried(local, step, start, sizes, text)
+    order = np.argsort(-sizes, kind="stable")
+    start, sizes, before, after = start[order], sizes[order], before[order], after[order]
+    ahead, behind = np.empty_like(local), np.empty_like(local)
+    behind[start + sizes - 1] = after
     running = np.searchsorted(-sizes, -np.arange(1, sizes.max(initial=0) + 1), side="right")
     for t, n in enumerate(running):
         at = start[:n] + t
-        now = local[at] * (ahead[at - 1] @ step) if t else local[at]
-        ahead[at] = now / now.sum(axis=1, keepdims=True)
+        ahead[at] = _scaled(local[at] * (ahead[at - 1] @ step if t else before[:n]))
     for t in range(len(running) - 1, 0, -1):
         at = start[:running[t]] + t
-        back = (local[at] * behind[at]) @ step.T
-        behind[at - 1] = back / back.sum(axis=1, keepdims=True)
-    both = ahead * behind
-    return both / both.sum(axis=1, keepdims=True)
+        behind[at - 1] = _scaled((local[at] * behind[at]) @ step.T)
+    return Passes(local, step, ahead, behind)
 
 
 def _word_lists(codes: np.ndarray, labels: np.ndarray, n_words: int, n_languages: int, least: int) -> np.ndarray:
@@ -100,15 +151,18 @@ def _word_lists(codes: np.ndarray, labels: np.ndarray, n_words: int, n_languages
 
 def train_languages(docs: DataFrame, labels: DataFrame, most_rows: int = 4_000, most_words: int = 30,
                     rounds: int = 60, seed: int = 11) -> LanguageModel:
-    """Fits the model on one line each of up to ``most_rows`` rows of ``labels`` (doc_id, lang).
+    """Fits the model on a stretch of text each of up to ``most_rows`` rows of ``labels`` (doc_id, lang).
 
-    Without any labelled line the model knows no language.
+    A stretch is up to ``most_words`` words with a letter, of up to 100
+    characters each, from a place in the text that depends on its hash. White
+    space need not separate words. Without any labelled word the model knows no language.
     """
     sample = labelled_sample(docs, labels, "lang", most_rows)
-    lines = F.filter(F.split("text", "\n"), lambda x: F.rlike(x, F.lit(r"\p{L}+\s+\p{L}+")))
-    picked = F.array_min(F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("h"), x.alias("line"))))
-    words = F.slice(F.regexp_extract_all(F.lower(picked["line"]), F.lit(r"[^ \t-\r]+"), F.lit(0)), 1, most_words)
-    rows = sample.select("label", F.array_join(words, " ").alias("line")).where("line IS NOT NULL").collect()
+    told = F.filter(F.regexp_extract_all(F.lower("text"), F.lit(r"[^ \t-\r]+"), F.lit(0)), lambda x: F.rlike(x, F.lit(r"\p{L}")))
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.size("words") - most_words, F.lit(0)) + 1).cast("int") + 1
+    stretch = F.transform(F.slice("words", start, F.lit(most_words)), lambda x: F.substring(x, 1, 100))
+    rows = (sample.withColumn("words", told).where(F.size("words") > 0)
+            .select("label", F.array_join(stretch, " ").alias("line")).collect())
     if not rows:
         return LanguageModel([], np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64), np.zeros((0, 0)),
                              np.zeros((0, 0)))
@@ -135,14 +189,12 @@ def train_languages(docs: DataFrame, labels: DataFrame, most_rows: int = 4_000,
     target = np.eye(k)[truth]
     for _ in range(rounds):
         scores = _scores(pairs, n_words, weights)[split.codes]
-        chances = word_chances(scores, lengths, switch)
+        passes = run_passes(scores, lengths, switch)
+        chances = passes.word_chances()
         gap = np.column_stack([np.bincount(split.codes, weights=g, minlength=n_words) for g in (target - chances).T])
         slope = np.column_stack([np.bincount(pairs[1], weights=g[pairs[0]], minlength=len(weights)) for g in gap.T])
         slope = slope / len(truth) - 1e-6 * weights
-        # Expected changes of language, from the chances of neighbours under the current weights.
-        joint = chances[second - 1][:, :, None] * np.exp(switch - switch.max())[None] * chances[second][:, None, :]
-        expected = (joint / joint.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
-        turn = (real - expected) / len(truth) - 1e-4 * switch
+        turn = (real - passes.expected_steps(second)) / len(truth) - 1e-4 * switch
         seen_w += slope ** 2
         seen_s += turn ** 2
         weights += 0.3 * slope / np.sqrt(seen_w)
@@ -157,20 +209,29 @@ def _tag(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]
     if not len(split.codes) or not model.languages:
         return np.full(len(texts), -1), np.zeros(len(texts))
     scores = _scores(_features(split.distinct, model.lexicon, model.listed), len(split.distinct), model.weights)
-    place = np.arange(len(split.codes)) - np.repeat(np.cumsum(split.counts) - split.counts, split.counts)
-    cuts = np.flatnonzero(place % STRETCH == 0)
-    chances = word_chances(scores[split.codes].astype(np.float32), np.diff(np.append(cuts, len(place))), model.switch)
+    full = split.counts[split.counts > 0]
+    chances = run_passes(scores[split.codes], full, model.switch).word_chances()
     told = letters[split.codes]
     sums = np.column_stack([np.bincount(split.text[told], weights=c[told], minlength=len(texts)) for c in chances.T])
     n = np.bincount(split.text[told], minlength=len(texts))
-    return np.where(n > 0, sums.argmax(axis=1), -1), sums.max(axis=1) / np.maximum(n, 1)
+    best = sums.argmax(axis=1)
+    alone = _scaled(np.exp(scores - scores.max(axis=1, keepdims=True)))[split.codes[told], best[split.text[told]]]
+    return np.where(n > 0, best, -1), np.bincount(split.text[told], weights=alone, minlength=len(texts)) / np.maximum(n, 1)
+
+
+def tag_words(text: str, model: LanguageModel) -> np.ndarray:
+    """Chances of each word of a text over ``model.languages``."""
+    split = split_words(pc.utf8_lower(pa.array([text])))
+    scores = _scores(_features(split.distinct, model.lexicon, model.listed), len(split.distinct), model.weights)
+    return run_passes(scores[split.codes], split.counts, model.switch).word_chances()
 
 
 def tag_documents(docs: DataFrame, model: LanguageModel, keep: Sequence[str] | None = None) -> DataFrame:
     """``docs`` with its columns (or those in ``keep``), and lang_pred and score from 0 to 1 for every whole text.
 
     The score is the mean chance of that language over the words with a
-    letter. A text that is null or has no letter gets ``und`` and 0, and so
+    letter, each taken alone. Neighbours would make words of an unknown
+    language agree on one. A text that is null or has no letter gets ``und`` and 0, and so
     does every text if the model knows no language. Equal sums go to the first
     language by name. Repeated rows are tagged each. Columns of ``docs`` with
     the names of the two results are replaced.

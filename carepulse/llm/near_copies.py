@@ -318,8 +318,9 @@ def _classes(docs: DataFrame, width: int, percent: int, extra: Sequence[str] = (
     tokens = (rows.select("first", "node", "n").join(links.select(F.col("b").alias("node")), "node", "left_anti")
               .select(F.explode("first").alias("token"), "node", "n"))
     # One text of each token, its hub, is compared with the others. A token of one text has no pairs.
-    hubs = (tokens.groupBy("token").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct(F.xxhash64("node").alias("h"), "node", "n")).alias("hub"))
-            .where("size > 1").select("token", "size", F.col("hub.node").alias("hub"), F.col("hub.n").alias("hub_n")))
+    place = F.xxhash64("node")
+    hubs = (tokens.groupBy("token").agg(F.count(F.lit(1)).alias("size"), F.min_by("node", place).alias("hub"), F.min_by("n", place).alias("hub_n"))
+            .where("size > 1"))
     tokens = tokens.join(hubs, "token").checkpoint()
     stars = (tokens.where("node <> hub")
              .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"), F.col("hub_n").alias("a_n"), F.col("n").alias("b_n"))

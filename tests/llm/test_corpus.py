@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from carepulse.llm import (byte_pairs, chat_format, exact_copies, jobs, language_tags, near_copies, quality_ranking,
-                           quality_rules, source_mixing, toxicity, url_rules)
+                           quality_rules, samples, source_mixing, toxicity, url_rules)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, kept string, size string, score string"
@@ -226,14 +226,46 @@ def test_models_score_odd_texts_and_learn_from_nothing(spark, odd_docs):
             assert len(rows) == odd_docs.count() and all(0 <= r["score"] <= 1 for r in rows)
 
 
-def test_word_chances_match_all_paths():
+@pytest.mark.parametrize("stretch", [2, 3, 1000])
+def test_passes_match_all_paths(stretch, monkeypatch):
+    monkeypatch.setattr(language_tags, "STRETCH", stretch)
     rng = np.random.default_rng(5)
-    scores, switch, lengths = rng.normal(size=(7, 3)), rng.normal(size=(3, 3)), np.array([4, 1, 2])
-    found, first = language_tags.word_chances(scores, lengths, switch), 0
+    scores, switch, lengths = rng.normal(size=(13, 3)), rng.normal(size=(3, 3)), np.array([4, 1, 2, 6])
+    passes, first = language_tags.run_passes(scores, lengths, switch), 0
     for n in lengths:
-        total = np.zeros((n, 3))
+        total, steps = np.zeros((n, 3)), np.zeros((3, 3))
         for path in itertools.product(range(3), repeat=int(n)):
             weight = np.exp(sum(scores[first + t, y] for t, y in enumerate(path)) + sum(switch[a, b] for a, b in zip(path, path[1:])))
             total[range(n), path] += weight
-        assert np.allclose(found[first:first + n], total / total.sum(axis=1, keepdims=True))
+            for a, b in zip(path, path[1:]):
+                steps[a, b] += weight
+        assert np.allclose(passes.word_chances()[first:first + n], total / total.sum(axis=1, keepdims=True))
+        if n > 1:
+            assert np.allclose(passes.expected_steps(np.arange(first + 1, first + n)), steps * (n - 1) / steps.sum())
         first += n
+
+
+def test_sample_keeps_rare_labels_and_counts_ids_once(spark):
+    ids = spark.range(20_000).withColumnRenamed("id", "doc_id")
+    docs = ids.select("doc_id", F.concat(F.lit("text "), "doc_id").alias("text"))
+    often = spark.range(3_000).select(F.lit(7).cast("long").alias("doc_id"), F.concat(F.lit("again "), "id").alias("text"))
+    labels = ids.withColumn("lang", F.when(F.col("doc_id") == 7, "rare").otherwise("common"))
+    rows = samples.labelled_sample(docs.unionByName(often), labels, "lang", 100).collect()
+    assert len(rows) == 100 and [r["text"] for r in rows if r["label"] == "rare"] == ["again 0"]
+
+
+def test_texts_without_spaces_and_texts_that_switch_language(spark, sf0001):
+    # Made up: sentences in Japanese, written without spaces.
+    rng = np.random.default_rng(8)
+    parts = ["今日は", "天気が", "とても", "良いので", "公園へ", "行きました", "友達と", "一緒に", "本を", "読みます", "電車で", "帰ります"]
+    own = [(-1 - i, "".join(rng.choice(parts, 12)) + "。", "ja") for i in range(300)]
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text", "lang").unionByName(
+        spark.createDataFrame(own, "doc_id long, text string, lang string"))
+    model = language_tags.train_languages(docs, docs.select("doc_id", "lang"))
+    found = {r["doc_id"]: r["lang_pred"] for r in language_tags.predict_languages(docs, model).collect()}
+    assert all(found[i] == "ja" for i, _, _ in own)
+    # The first 40 words of an English text and then of a German one.
+    words = {lang: docs.where((F.col("lang") == lang) & (F.length("text") > 400)).first()["text"].split()[:40] for lang in ("en", "de")}
+    chances = language_tags.tag_words(" ".join([*words["en"], *words["de"]]), model)
+    truth = [model.languages.index(lang) for lang in ("en", "de") for _ in range(40)]
+    assert np.mean(chances.argmax(axis=1) == truth) > 0.9
