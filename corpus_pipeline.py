@@ -19,9 +19,9 @@ from carepulse.sources.tables import read_table
 
 
 #: Least score of a document whose language isn't given: all of 10,000 labelled documents in four languages reach it.
-#: Five of eight sentences in other languages scored less, and three up to 0.67, so some texts that look like a learned
+#: Six of eight sentences in other languages scored less, and two up to 0.6, so some texts that look like a learned
 #: language still pass. With one or two learned languages, all do.
-LEAST_SCORE = 0.44
+LEAST_SCORE = 0.4
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
