@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,3 +89,73 @@ def load_csv_tables(spark: SparkSession, folder: str, names: tuple[str, ...] = I
         if name not in tables:
             raise FileNotFoundError(f"mandatory table {name!r} could not be loaded: {failures.get(name)}")
     return LoadResult(tables, failures)
+
+
+def _typed(column: str, kind: T.DataType) -> Column:
+    """A text column as its table's type, null if it doesn't fit."""
+    if isinstance(kind, T.DateType):
+        return F.try_to_date(column, "yyyy-MM-dd")
+    return F.col(column) if isinstance(kind, T.StringType) else F.col(column).try_cast(kind)
+
+
+def checked_rows(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The rows of a CSV export in the table's types, with file, record and reason where a row is rejected.
+
+    A row is rejected if it has too few or too many fields, or a value that
+    doesn't fit its column's type. ``reason`` names what is wrong, and
+    ``record`` keeps the row as text. Columns that the export lacks are null,
+    and those that the table doesn't know are left out. Quoted values may hold line breaks,
+    so Spark reads each file in one task.
+    """
+    options = {"header": True, "escape": '"', "multiLine": True}
+    names = normalize_headers(spark.read.csv(path, **options)).columns
+    text = T.StructType([T.StructField(name, T.StringType()) for name in [*names, "_broken"]])
+    rows = (spark.read.schema(text).csv(path, columnNameOfCorruptRecord="_broken", **options)
+            .withColumn("_file", F.col("_metadata.file_path")))
+    fields = SCHEMAS[table].fields
+    present = [f for f in fields if f.name in names]
+    bad = [F.when(F.col(f.name).isNotNull() & _typed(f.name, f.dataType).isNull(), f.name) for f in present]
+    reason = F.when(F.col("_broken").isNotNull(), "field count").otherwise(
+        F.nullif(F.concat_ws(", ", *bad), F.lit("")))
+    typed = [(_typed(f.name, f.dataType) if f.name in names else F.lit(None).cast(f.dataType)).alias(f.name) for f in fields]
+    record = F.coalesce("_broken", F.to_json(F.struct(*names)))
+    return (rows.withColumn("_reason", reason)
+            .select(*typed, F.when(F.col("_reason").isNotNull(), F.struct(F.col("_file").alias("file"), F.col("_reason").alias("reason"),
+                                                                          record.alias("record"))).alias("rejected")))
+
+
+LOAD_REPORT = "table_name string, status string, loaded_rows long, rejected_rows long"
+
+
+def load_tables(spark: SparkSession, folder: str, out: str, names: tuple[str, ...] = INPUT_TABLES) -> DataFrame:
+    """Loads ``<folder>/<name>.csv`` for each table into ``out``, and reports the outcome: one row per table.
+
+    Writes ``<out>/<name>/good=true`` with the loaded rows and, if any,
+    ``good=false`` with the rejected ones (see ``checked_rows``). Each file is
+    read once. A status is ``loaded``, ``partial`` if rows were rejected,
+    ``missing`` without a file, or ``unreadable``. No file stops the others.
+    """
+    report = []
+    for name in names:
+        path, target = f"{folder.rstrip('/')}/{name}.csv", f"{out.rstrip('/')}/{name}"
+        try:
+            rows = checked_rows(spark, path, name)
+            rows.withColumn("good", F.col("rejected").isNull()).write.partitionBy("good").parquet(target)
+            counts = {r["good"]: r["count"] for r in spark.read.parquet(target).groupBy("good").count().collect()}
+        except AnalysisException as error:
+            missing = error.getCondition() == "PATH_NOT_FOUND"
+            report.append((name, "missing" if missing else "unreadable", 0, 0))
+            continue
+        bad = counts.get("false", 0)
+        report.append((name, "partial" if bad else "loaded", counts.get("true", 0), bad))
+    return spark.createDataFrame(report, LOAD_REPORT)
+
+
+def loaded_table(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """The good rows of a table that ``load_tables`` wrote."""
+    return spark.read.parquet(f"{out.rstrip('/')}/{name}").where("good = 'true'").drop("good", "rejected")
+
+
+def rejected_rows(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """The rejected rows of a table that ``load_tables`` wrote: file, reason, record."""
+    return spark.read.parquet(f"{out.rstrip('/')}/{name}").where("good = 'false'").select("rejected.*")
