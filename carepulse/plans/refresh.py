@@ -161,21 +161,23 @@ def _counted_write(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
 Make = Callable[[], DataFrame]
 
 
-def export_tables(spark: SparkSession, tables: dict[str, tuple[str, Make]], folder: str,
+def export_tables(spark: SparkSession, tables: dict[str, tuple[str, Make | DataFrame | None]], folder: str,
                   parallelism: int = 4) -> DataFrame:
     """Write every non-empty table as a CSV folder and return a manifest.
 
-    ``tables`` maps a name to ``(kind, make)``. ``make`` builds the table, and
-    raises ValueError if its input lacks columns, which lists it as skipped.
+    ``tables`` maps a name to its kind and the table, or a function that builds
+    it. None, or a ValueError for lack of input columns, lists it as skipped.
     Each table is computed once, and its rows are counted while it is written.
     The folder of one that turns out empty is removed again if this run made it. Up to
     ``parallelism`` tables are built and written at the same time.
     """
-    def export(name: str, kind: str, make: Make):
+    def export(name: str, kind: str, make: Make | DataFrame | None):
         def run() -> tuple:
             try:
-                df = make()
+                df = make() if callable(make) else make
             except ValueError:
+                df = None
+            if df is None:
                 return (name, kind, "skipped: not available", None, None, None)
             path, files = _hadoop_path(spark, f"{folder.rstrip('/')}/{name}")
             own = not files.exists(path)
