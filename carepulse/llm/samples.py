@@ -33,9 +33,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
     if not total["labels"]:
         return docs.sparkSession.createDataFrame([], "text string, label string")
     share = F.greatest(F.col("n") / total["rows"], F.lit(0.25 / total["labels"]))
+    shares = counts.withColumn("share", share)
+    if total["labels"] <= 10_000:  # so that a common label's ids aren't shuffled to one task
+        shares = F.broadcast(shares)
     # The hash first leaves about twice as many of each label as it needs, so that few rows are ordered.
     place = F.shiftrightunsigned(F.xxhash64("id"), 11) / float(1 << 53)
-    near = (ids.join(counts.withColumn("share", share), "label").withColumn("place", place)
+    near = (ids.join(shares, "label").withColumn("place", place)
             .where(F.col("place") * F.col("n") <= 2 * most * F.col("share") + 20))
     nth = F.row_number().over(Window.partitionBy("label").orderBy("place", "id"))
     chosen = near.withColumn("turn", nth / F.col("share")).orderBy("turn", "label").limit(most).select("id", "label")
