@@ -1,173 +1,221 @@
 """Streaming jobs over the admissions and bills feeds.
 
 Feeds are folders that branches (or an upstream job) keep adding Parquet
-files to, in arrival order. Every job:
-
-* reads its feed with ``readStream`` and a declared schema (no inference),
-  ``maxFilesPerTrigger`` files per micro-batch;
-* keeps its progress in a checkpoint folder, so a stopped job resumes where
-  it left off;
-* writes each micro-batch under ``batch=<id>`` with ``overwrite``: when a
-  batch is replayed after a failure it rewrites the same rows in the same
-  place, so replays are idempotent.
-
-Readers (``read_*``) resolve the batch outputs into the final table.
+files to. Every job reads its feed with ``readStream`` and a declared schema,
+and keeps its progress in a checkpoint folder, so that a stopped job resumes
+where it left off. What a job knows so far is in tables, not in the memory of
+executors. A batch that is replayed after a failure, and files that come out
+of order, leave the same tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from carepulse.operators.versions import latest_versions
 from carepulse.sources.tables import ADMISSIONS_SCHEMA, BILLING_SCHEMA
+from carepulse.streaming.buckets import merge_into_buckets, read_buckets
+from carepulse.streaming.upsert import latest_version_number
 
 _DAY_MICROS = 86_400_000_000
 
-DAILY_COUNT_SCHEMA = T.StructType([
-    T.StructField("branch_id", T.LongType()),
-    T.StructField("admission_date", T.DateType()),
-    T.StructField("stays", T.LongType()),
-])
+#: Files that one micro-batch takes from a feed.
+FILES_PER_BATCH = 1_000
 
-TAGGED_BILL_SCHEMA = T.StructType([
+BILL_SCHEMA = T.StructType([
     T.StructField("admission_id", T.LongType()),
-    T.StructField("branch_id", T.LongType()),
+    T.StructField("first_billed_at", T.TimestampType()),
     T.StructField("billed_at", T.TimestampType()),
     T.StructField("net_revenue_idr", T.LongType()),
 ])
 
+COUNTED_STAY_SCHEMA = T.StructType([
+    T.StructField("branch_id", T.LongType()),
+    T.StructField("admission_date", T.DateType()),
+    T.StructField("admission_id", T.LongType()),
+    T.StructField("finished", T.BooleanType()),
+])
 
-def read_feed(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A Parquet feed folder as a stream with a fixed schema."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
-
-
-def _batch_writer(folder: str, prepare=None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = prepare(batch) if prepare else batch
-        out.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch={batch_id:012d}")
-    return write
+DAILY_COUNT_SCHEMA = T.StructType([
+    T.StructField("branch_id", T.LongType()),
+    T.StructField("admission_date", T.DateType()),
+    T.StructField("stays", T.LongType()),
+])
 
 
-def _start(stream, checkpoint: str, writer, mode: str, available_now: bool) -> StreamingQuery:
-    w = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(writer)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    return w.start()
+def _start(spark: SparkSession, feed: str, schema: T.StructType, checkpoint: str,
+           take: Callable[[DataFrame, int], None], files_per_batch: int, available_now: bool) -> StreamingQuery:
+    """Hands the feed's new files to ``take`` in micro-batches, until it is drained or for ever."""
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(feed)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(take)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
 
 
-def _read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
-    path = f"{folder.rstrip('/')}"
-    try:
-        df = spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)  # nothing written yet
-    return df.select(*schema.fieldNames())
+def _midnight(day: Column, days_later: int) -> Column:
+    """Midnight UTC that starts the day ``days_later`` days after ``day``."""
+    return F.timestamp_micros((F.unix_date(day) + days_later).cast("long") * _DAY_MICROS)
 
 
 # ---------------------------------------------------------- current stays ---
 
 def start_current_admissions(spark: SparkSession, feed: str, table: str, checkpoint: str,
-                             files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Keep the current version of every stay from the admissions feed.
-
-    A streaming aggregation by ``admission_id`` keeps, in the state store,
-    the row with the latest ``recorded_at`` (``max_by`` per column, so a
-    late-arriving older version never replaces a newer one, and re-sent
-    copies change nothing). Update mode emits the stays touched by each
-    micro-batch; they are written under ``<table>/batch=<id>``.
+                             files_per_batch: int = FILES_PER_BATCH, available_now: bool = True) -> StreamingQuery:
+    """Keep the current version of every stay: the row with the latest ``recorded_at``.
+
+    Each micro-batch is merged into the table, where an older version never
+    replaces a newer one and re-sent copies change nothing.
     """
-    stream = read_feed(spark, feed, ADMISSIONS_SCHEMA, files_per_batch)
-    current = latest_versions(stream, "admission_id", "recorded_at")
-    return _start(current, checkpoint, _batch_writer(table), "update", available_now)
+    def merge(batch: DataFrame, _: int) -> None:
+        merge_into_buckets(table, batch, "admission_id",
+                           lambda rows: latest_versions(rows, "admission_id", "recorded_at"))
+
+    return _start(spark, feed, ADMISSIONS_SCHEMA, checkpoint, merge, files_per_batch, available_now)
 
 
 def read_current_admissions(spark: SparkSession, table: str) -> DataFrame:
-    """The current stays table: per stay, the newest row any batch emitted."""
-    return latest_versions(_read_batches(spark, table, ADMISSIONS_SCHEMA), "admission_id", "recorded_at")
+    """The current stays table. It has no rows before the first batch."""
+    rows = read_buckets(spark, table)
+    return spark.createDataFrame([], ADMISSIONS_SCHEMA) if rows is None else rows
 
 
-# ------------------------------------------------------ daily branch counts ---
+# ---------------------------------------------------------- current bills ---
 
-def start_daily_branch_counts(spark: SparkSession, feed: str, out: str, checkpoint: str, late_days: int = 7,
-                              files_per_batch: int = 1, available_now: bool = True) -> list[StreamingQuery]:
-    """Per-branch daily stay counts from the admissions feed, late rows set aside.
-
-    A row is late when ``recorded_at`` is ``late_days`` or more after
-    midnight UTC of its ``admission_date``; late rows go to ``<out>/late``.
-    On-time copies of a stay all arrive within ``late_days`` of each other,
-    so ``dropDuplicatesWithinWatermark`` on arrival time removes re-sent rows
-    and corrections with bounded state. Each micro-batch then appends its
-    new stays per (branch, day) to ``<out>/counts``.
+def _one_bill(bills: DataFrame) -> DataFrame:
+    return bills.groupBy("admission_id").agg(
+        F.min("first_billed_at").alias("first_billed_at"),
+        F.max_by("net_revenue_idr", "billed_at").alias("net_revenue_idr"),
+        F.max("billed_at").alias("billed_at")).select(*BILL_SCHEMA.fieldNames())
+
+
+def start_current_bills(spark: SparkSession, feed: str, table: str, checkpoint: str,
+                        files_per_batch: int = FILES_PER_BATCH, available_now: bool = True) -> StreamingQuery:
+    """Keep one row per billed stay: when it was first billed, and its latest bill.
+
+    Bills whose stay isn't known yet are kept like all others. The reports
+    below look stays up when they run, so such bills count as soon as their
+    stay arrives.
     """
-    stream = read_feed(spark, feed, ADMISSIONS_SCHEMA, files_per_batch)
-    delay = F.unix_micros("recorded_at") - F.unix_date("admission_date").cast("long") * _DAY_MICROS
-    flagged = stream.withColumn("__late", delay >= late_days * _DAY_MICROS)
-    late = flagged.where("__late").drop("__late")
-    late_query = _start(late, f"{checkpoint.rstrip('/')}/late", _batch_writer(f"{out.rstrip('/')}/late"),
-                        "append", available_now)
-    on_time = (flagged.where(~F.col("__late")).select("branch_id", "admission_date", "admission_id", "recorded_at")
-               .withWatermark("recorded_at", f"{late_days} days")
-               .dropDuplicatesWithinWatermark(["branch_id", "admission_date", "admission_id"]))
+    def merge(batch: DataFrame, _: int) -> None:
+        merge_into_buckets(table, batch.withColumn("first_billed_at", F.col("billed_at"))
+                           .select(*BILL_SCHEMA.fieldNames()), "admission_id", _one_bill)
 
-    def increments(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("branch_id", "admission_date").agg(F.count(F.lit(1)).alias("stays"))
+    return _start(spark, feed, BILLING_SCHEMA, checkpoint, merge, files_per_batch, available_now)
 
-    count_query = _start(on_time, f"{checkpoint.rstrip('/')}/counts",
-                         _batch_writer(f"{out.rstrip('/')}/counts", increments), "append", available_now)
-    return [late_query, count_query]
 
+def read_bills(spark: SparkSession, table: str) -> DataFrame:
+    """The current bills table. It has no rows before the first batch."""
+    rows = read_buckets(spark, table)
+    return spark.createDataFrame([], BILL_SCHEMA) if rows is None else rows
 
-def read_daily_branch_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Final counts: the per-batch increments summed per branch and day."""
-    increments = _read_batches(spark, f"{out.rstrip('/')}/counts", DAILY_COUNT_SCHEMA)
-    return increments.groupBy("branch_id", "admission_date").agg(F.sum("stays").cast("long").alias("stays"))
 
+def branch_revenue(bills: DataFrame, stays: DataFrame) -> DataFrame:
+    """Per branch: stays with a bill, and the net revenue of their latest bills.
 
-def read_late_rows(spark: SparkSession, out: str) -> DataFrame:
-    return _read_batches(spark, f"{out.rstrip('/')}/late", ADMISSIONS_SCHEMA)
+    ``stays`` has one row per stay. Bills without a stay are left out.
+    """
+    return (bills.join(stays.select("admission_id", "branch_id"), "admission_id").groupBy("branch_id")
+            .agg(F.count(F.lit(1)).alias("billed_stays"),
+                 F.coalesce(F.sum("net_revenue_idr"), F.lit(0).cast("long")).alias("net")))
+
+
+def overdue_bills(stays: DataFrame, bills: DataFrame, days: int = 7) -> DataFrame:
+    """Discharged stays that had no bill ``days`` days after discharge.
+
+    The clock is the latest bill of all: stays due after it are left out, and
+    without any bill no stay is due. A stay that was billed too late keeps its
+    row, with the time of its first bill.
+    """
+    now = bills.agg(F.max("billed_at")).first()[0]
+    return (stays.where(F.col("discharge_date").isNotNull())
+            .select("admission_id", "branch_id", "discharge_date", _midnight(F.col("discharge_date"), days).alias("due_at"))
+            .where(F.col("due_at") <= F.lit(now).cast("timestamp"))
+            .join(bills.select("admission_id", "first_billed_at"), "admission_id", "left")
+            .where(F.col("first_billed_at").isNull() | (F.col("first_billed_at") >= F.col("due_at"))))
+
+
+# ------------------------------------------------------ daily branch counts ---
+
+def _read_versions(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """What all batches wrote to ``folder``, with the batch as column ``v``."""
+    try:
+        return spark.read.schema(T.StructType([*schema, T.StructField("v", T.LongType())])).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema).withColumn("v", F.lit(0).cast("long"))  # nothing written yet
 
 
-# ----------------------------------------------------------- branch revenue ---
+def _count_stays(stays: DataFrame) -> DataFrame:
+    return stays.groupBy("branch_id", "admission_date").agg(F.count(F.lit(1)).alias("stays"))
 
-def start_branch_revenue(spark: SparkSession, feed: str, stays: DataFrame, out: str, checkpoint: str,
-                         files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Current bill per stay from the bills feed, tagged with the stay's branch.
 
-    The state store keeps the latest bill per ``admission_id``; each
-    micro-batch's changed bills are joined with the current stays (a static
-    table) to find their branch and written under ``<out>/batch=<id>``.
-    Bills whose stay is unknown drop out at that join.
+def start_daily_branch_counts(spark: SparkSession, feed: str, out: str, checkpoint: str, late_days: int = 7,
+                              files_per_batch: int = FILES_PER_BATCH, available_now: bool = True) -> StreamingQuery:
+    """Stays per branch and day of admission, with late rows set aside.
+
+    A row is late when ``recorded_at`` is ``late_days`` or more after midnight
+    UTC of its ``admission_date``. Late rows go to ``<out>/late``. A day is
+    finished once a batch holds a row recorded that long after it, and then its
+    counts are appended to ``<out>/days``. Stays of open days are carried from
+    batch to batch in ``<out>/stays``.
+
+    If a file comes so late that its days are finished, the stays that were not
+    counted yet add a further row to such a day.
     """
-    stream = read_feed(spark, feed, BILLING_SCHEMA, files_per_batch)
-    current = stream.groupBy("admission_id").agg(
-        F.max("billed_at").alias("billed_at"), F.max_by("net_revenue_idr", "billed_at").alias("net_revenue_idr"))
-    branches = stays.select("admission_id", "branch_id")
+    keys = ["branch_id", "admission_date", "admission_id"]
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        closes_at = _midnight(F.col("admission_date"), late_days)
+        late = F.col("recorded_at") >= closes_at
+        batch.where(late).write.mode("overwrite").parquet(f"{out}/late/v={batch_id}")
 
-    def tag(batch: DataFrame) -> DataFrame:
-        return batch.join(branches, "admission_id", "inner").select(
-            "admission_id", "branch_id", "billed_at", "net_revenue_idr")
+        seen = batch.agg(F.min("admission_date").alias("first"), F.max("admission_date").alias("last"),
+                         F.max("recorded_at").alias("now")).first()
+        earlier = _read_versions(session, f"{out}/stays", COUNTED_STAY_SCHEMA)
+        counted = earlier.where(F.col("finished") & (F.col("v") < batch_id)
+                                & F.col("admission_date").between(F.lit(seen["first"]), F.lit(seen["last"])))
+        carried = earlier.where(~F.col("finished") & (F.col("v") == batch_id - 1))
+        stays = (batch.where(~late).select(*keys).join(counted.select(*keys), keys, "left_anti")
+                 .unionByName(carried.select(*keys)).distinct())
+        (stays.withColumn("finished", closes_at <= F.lit(seen["now"])).sortWithinPartitions("finished", "admission_date")
+         .write.mode("overwrite").parquet(f"{out}/stays/v={batch_id}"))
 
-    return _start(current, checkpoint, _batch_writer(out, tag), "update", available_now)
+        finished = session.read.parquet(f"{out}/stays/v={batch_id}").where("finished")
+        _count_stays(finished).write.mode("overwrite").parquet(f"{out}/days/v={batch_id}")
 
+    out = out.rstrip("/")
+    return _start(spark, feed, ADMISSIONS_SCHEMA, checkpoint, count, files_per_batch, available_now)
 
-def read_branch_revenue(spark: SparkSession, out: str) -> DataFrame:
-    """Per branch: number of current bills and their net revenue."""
-    bills = latest_versions(_read_batches(spark, out, TAGGED_BILL_SCHEMA), "admission_id", "billed_at")
-    return bills.groupBy("branch_id").agg(
-        F.count(F.lit(1)).alias("billed_stays"),
-        F.coalesce(F.sum("net_revenue_idr"), F.lit(0).cast("long")).alias("net"))
+
+def read_finished_days(spark: SparkSession, out: str) -> DataFrame:
+    """Counts of the days that are finished."""
+    days = _read_versions(spark, f"{out.rstrip('/')}/days", DAILY_COUNT_SCHEMA)
+    return days.groupBy("branch_id", "admission_date").agg(F.sum("stays").alias("stays"))
+
+
+def read_daily_branch_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Counts of all days so far: the finished ones, and the open ones as of the last batch."""
+    stays = _read_versions(spark, f"{out.rstrip('/')}/stays", COUNTED_STAY_SCHEMA)
+    last = latest_version_number(spark, f"{out.rstrip('/')}/days")
+    open_days = _count_stays(stays.where(~F.col("finished") & (F.col("v") == F.lit(last))))
+    return (read_finished_days(spark, out).unionByName(open_days)
+            .groupBy("branch_id", "admission_date").agg(F.sum("stays").alias("stays")))
+
+
+def read_late_rows(spark: SparkSession, out: str) -> DataFrame:
+    """The rows that came too late to be counted."""
+    return _read_versions(spark, f"{out.rstrip('/')}/late", ADMISSIONS_SCHEMA).drop("v")
 
 
-def await_all(queries: StreamingQuery | list[StreamingQuery]) -> None:
-    """Wait for ``availableNow`` queries to drain their feed, then stop them."""
-    for q in queries if isinstance(queries, list) else [queries]:
-        q.awaitTermination()
-        q.stop()
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait for ``availableNow`` queries to drain their feeds, then stop them."""
+    for query in queries:
+        query.awaitTermination()
+        query.stop()
