@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from carepulse.operators.versions import current_bills, current_stays
 from carepulse.plans import admissions_reports as R
 from carepulse.plans import chart_series as C
-from carepulse.plans import bed_forecast, clusters, drilldown
+from carepulse.plans import bed_forecast, clusters, drilldown, nightly_summary
 from carepulse.plans import branch_comparisons as comparisons
+from carepulse.plans import expected_bills as estimates
 from carepulse.plans import quality as Q
 from carepulse.plans import revenue_panels as P
 from carepulse.plans import stay_history as history
@@ -247,8 +248,21 @@ def stay_history(spark, folder):
     return history.write_stay_history(_table(spark, folder, "admissions"), _table(spark, folder, "billing"), _new_folder(spark, "stay_history"))
 
 
+def nightly_summary_refresh(spark, folder):
+    """Takes in all days but the last, and then the last one as a nightly run would."""
+    admissions, billing = _table(spark, folder, "admissions"), _table(spark, folder, "billing")
+    out = _new_folder(spark, "nightly_summary")
+    last = nightly_summary.last_arrival(admissions, billing) or 0
+    for day in (last - 1, last):
+        nightly_summary.take_in_days(admissions, billing, out, day)
+    return nightly_summary.read_changes(spark, out)
+
+
 # ----------------------------------------------------------- fair comparisons ---
 
+def expected_bills(spark, folder): return estimates.expected_bills(_stays(spark, folder), _bills(spark, folder))
+
+
 def case_mix_stay_index(spark, folder): return comparisons.case_mix_stay_index(_stays(spark, folder))
 
 

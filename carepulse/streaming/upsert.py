@@ -22,16 +22,20 @@ from pyspark.sql import DataFrame, SparkSession
 from carepulse.operators.versions import latest_versions
 
 
-def latest_version_number(spark: SparkSession, table: str) -> int | None:
-    """The newest committed version number, or None for an empty table."""
+def committed_versions(spark: SparkSession, table: str) -> list[int]:
+    """The numbers of all committed versions, in order."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(table)
     files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
     if not files.exists(folder):
-        return None
+        return []
     versions = [s.getPath() for s in files.listStatus(folder) if re.fullmatch(r"v=\d+", s.getPath().getName())]
-    committed = [int(v.getName()[2:]) for v in versions
-                 if files.exists(spark._jvm.org.apache.hadoop.fs.Path(v, "_SUCCESS"))]
-    return max(committed, default=None)
+    return sorted(int(v.getName()[2:]) for v in versions
+                  if files.exists(spark._jvm.org.apache.hadoop.fs.Path(v, "_SUCCESS")))
+
+
+def latest_version_number(spark: SparkSession, table: str) -> int | None:
+    """The newest committed version number, or None for an empty table."""
+    return max(committed_versions(spark, table), default=None)
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame | None:
