@@ -269,3 +269,9 @@ def test_texts_without_spaces_and_texts_that_switch_language(spark, sf0001):
     chances = language_tags.tag_words(" ".join([*words["en"], *words["de"]]), model)
     truth = [model.languages.index(lang) for lang in ("en", "de") for _ in range(40)]
     assert np.mean(chances.argmax(axis=1) == truth) > 0.9
+
+
+def test_near_copies_keep_half_hashes_for_the_second_order(spark, odd_docs):
+    rows = near_copies.first_tokens(odd_docs, 4, 85, near_copies.common_levels(odd_docs, 4))
+    assert dict(rows.dtypes)["second"] == "array<int>"
+    assert rows.where("size(first) <> size(second)").count() == 0
