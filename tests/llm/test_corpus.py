@@ -271,6 +271,16 @@ def test_texts_without_spaces_and_texts_that_switch_language(spark, sf0001):
     assert np.mean(chances.argmax(axis=1) == truth) > 0.9
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    n = 12_000
+    docs = spark.range(n).select(F.col("id").alias("doc_id"), F.expr("repeat('word ', cast(id % 50 as int))").alias("text"))
+    labels = spark.range(n).select(F.col("id").alias("doc_id"), F.expr("int(id % 50 >= 20)").alias("quality"))
+    model = quality_ranking.train_quality(docs, labels)
+    assert model.mean[-1] == pytest.approx(np.log1p(np.arange(50)).mean(), abs=1e-12)
+    wrong = quality_ranking.score_quality(docs, model).where("predicted <> int(doc_id % 50 >= 20)")
+    assert wrong.count() == 0
+
+
 def test_near_copies_keep_half_hashes_for_the_second_order(spark, odd_docs):
     rows = near_copies.first_tokens(odd_docs, 4, 85, near_copies.common_levels(odd_docs, 4))
     assert dict(rows.dtypes)["second"] == "array<int>"
