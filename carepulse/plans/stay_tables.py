@@ -80,6 +80,14 @@ def write_dashboard_extract(extract: DataFrame, out: str) -> DataFrame:
     return extract.sparkSession.read.parquet(f"{out}/extract")
 
 
+def taken_ids(stays: DataFrame, uploaded: DataFrame) -> DataFrame:
+    """The uploaded ids that existing stays have.
+
+    Spark filters the stays by the few uploaded ids where it reads them, so no task holds all ids of a large table.
+    """
+    return stays.select("admission_id").join(uploaded.select("admission_id"), "admission_id", "left_semi")
+
+
 def merge_uploads(stays: DataFrame, lines: DataFrame, out: str) -> DataFrame:
     """Adds uploaded stays to the existing ones, and counts both per branch and month.
 
@@ -95,9 +103,9 @@ def merge_uploads(stays: DataFrame, lines: DataFrame, out: str) -> DataFrame:
     run = f"{out}/merges/{(latest_version_number(spark, table) or 0) + 1}"
     uploads.ingest_uploads(lines, run)
     uploaded = spark.read.parquet(f"{run}/admissions")
-    ids = stays.select("admission_id")
-    uploaded.join(ids, "admission_id", "left_semi").write.mode("overwrite").parquet(f"{run}/clashes")
-    fresh = uploaded.join(ids, "admission_id", "left_anti").withColumn("added", F.lit(True))
+    uploaded.join(taken_ids(stays, uploaded), "admission_id", "left_semi").write.mode("overwrite").parquet(f"{run}/clashes")
+    clashes = spark.read.schema(uploaded.schema).parquet(f"{run}/clashes")
+    fresh = uploaded.join(clashes.select("admission_id"), "admission_id", "left_anti").withColumn("added", F.lit(True))
     write_version(table, stays.withColumn("added", F.lit(False)).unionByName(fresh, allowMissingColumns=True))
     return (read_current(spark, table).groupBy("branch_id", period().alias("period"))
             .agg(F.count_if(~F.col("added")).alias("stays_before"), F.count_if("added").alias("stays_added"),

@@ -48,6 +48,16 @@ def test_uploads_merge_once(spark, odd, scratch_dir):
     assert read_current(spark, f"{out}/stays").count() == first["sum(stays_after)"]
 
 
+def test_existing_stays_are_filtered_before_they_are_grouped(spark, scratch_dir, capsys):
+    versions = spark.createDataFrame([(1, 1), (1, 2), (2, 1)], "admission_id long, recorded_at long")
+    spark.createDataFrame([(1,), (3,)], "admission_id long").write.parquet(f"{scratch_dir}/uploaded")
+    taken = stay_tables.taken_ids(current_stays(versions), spark.read.parquet(f"{scratch_dir}/uploaded"))
+    assert [r["admission_id"] for r in taken.collect()] == [1]
+    taken.explain(extended=True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert plan.rindex("Aggregate") < plan.index("LeftSemi")
+
+
 def test_registry_counts(spark, odd, scratch_dir):
     patients = read_table(spark, odd, "patients")
     counts = registry.write_patient_registry(patients, read_table(spark, odd, "admissions"), f"{scratch_dir}/registry").first()
