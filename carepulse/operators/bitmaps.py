@@ -12,16 +12,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Rows that one task turns into bitmaps.
+_TASK_ROWS = 500_000
+
+
 def id_bitmaps(df: DataFrame, groups: list[str], ids: dict[str, str]) -> DataFrame:
     """The distinct ids of each group: ``groups``, kind, bucket, bitmap.
 
     ``ids`` maps an id column to the name of its kind. Null ids are left out.
+
+    ``df`` is read twice, first to count rows and ranges of ids. There are as
+    many tasks as these need: bitmaps of few ids are tiny once compressed, so
+    Spark would give one task far more of them than fit its memory. Each range
+    ends up in one partition, where its bitmaps merge without another shuffle.
     """
-    pairs = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(column).alias("id")) for column, kind in ids.items()]))
-    # Repeated ids collapse before the shuffle.
-    found = df.select(*groups, pairs.alias("p")).select(*groups, "p.kind", "p.id").where("id IS NOT NULL").distinct()
-    return (found.groupBy(*groups, "kind", F.bitmap_bucket_number("id").alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("id")).alias("bitmap")))
+    bucket = {column: F.bitmap_bucket_number(F.col(column).cast("long")) for column in ids}
+    total, *ranges = df.agg(F.count(F.lit(1)), *[F.approx_count_distinct(b) for b in bucket.values()]).first()
+    pairs = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), bucket[column].alias("bucket"),
+                                         F.bitmap_bit_position(F.col(column).cast("long")).alias("position"))
+                                for column, kind in ids.items()]))
+    return (df.select(*groups, pairs.alias("p")).select(*groups, "p.*").where("position IS NOT NULL")
+            .repartition(total * len(ids) // _TASK_ROWS + 1, *groups, "kind", "bucket")
+            .groupBy(*groups, "kind", "bucket").agg(F.bitmap_construct_agg("position").alias("bitmap"))
+            .repartition(max(1, sum(ranges)), "kind", "bucket"))
 
 
 def distinct_counts(bitmaps: DataFrame, groups: list[str], kinds: list[str]) -> DataFrame:

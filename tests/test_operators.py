@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from carepulse.functions.rounding import percent, ratio
+from carepulse.operators.bitmaps import distinct_counts, id_bitmaps
 from carepulse.operators.expand import explode_range, repeat_rows
 from carepulse.operators.ranking import dense_rank_desc, numbered
 from carepulse.operators.versions import latest_versions
@@ -90,3 +91,11 @@ def test_latest_versions_keeps_latest_with_nulls(spark):
     df = spark.createDataFrame(rows, "id long, a long, ts string, b long").withColumn("ts", F.to_timestamp("ts"))
     got = {r.id: (r.a, r.b) for r in latest_versions(df, "id", "ts").collect()}
     assert got == {1: (11, None), 2: (20, 4)}
+
+
+def test_bitmaps_of_a_range_of_ids_lie_in_one_of_many_partitions(spark):
+    visits = spark.range(60).selectExpr("id % 3 AS branch_id", "id % 20 * 32768 + id + 1 AS patient_id")
+    made = id_bitmaps(visits, ["branch_id"], {"patient_id": "patients"})
+    placed = made.select("bucket", F.spark_partition_id().alias("partition")).distinct().collect()
+    assert len(placed) == 20 and len({r["partition"] for r in placed}) > 5
+    assert {tuple(r) for r in distinct_counts(made, ["branch_id"], ["patients"]).collect()} == {(0, 20), (1, 20), (2, 20)}
