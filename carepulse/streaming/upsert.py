@@ -2,7 +2,7 @@
 
 The table is a folder of versions, ``<table>/v=<n>``, each a complete copy
 of the current rows. A merge reads the newest version, unions the new rows,
-keeps the latest row per key (``latest_versions``) and writes version n + 1.
+keeps the latest row per key (``latest_rows``) and writes version n + 1.
 A version counts once its ``_SUCCESS`` file is there, which Spark writes when
 the whole job has committed. So readers never see half a merge, and a failed
 merge can simply be run again: it overwrites what the failed one left.
@@ -19,7 +19,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepulse.operators.versions import latest_versions
+from carepulse.operators.versions import latest_rows
 
 
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
@@ -58,9 +58,4 @@ def merge_into_current(spark: SparkSession, table: str, updates: DataFrame, key:
     """
     current = read_current(spark, table)
     combined = updates if current is None else current.select(*updates.columns).unionByName(updates)
-    return write_version(table, latest_versions(combined, key, order))
-
-
-def merge_bills(spark: SparkSession, table: str, bills: DataFrame) -> int:
-    """Merge issued and re-issued bills into the current bills table (one bill per stay)."""
-    return merge_into_current(spark, table, bills, "admission_id", "billed_at")
+    return write_version(table, latest_rows(combined, key, order))

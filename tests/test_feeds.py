@@ -7,10 +7,10 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from carepulse.operators.versions import latest_versions
+from carepulse.operators.versions import latest_rows, latest_versions
 from carepulse.sources.tables import ADMISSIONS_SCHEMA, BILLING_SCHEMA
 from carepulse.streaming import feeds
-from carepulse.streaming.buckets import merge_into_buckets, read_buckets
+from carepulse.streaming.buckets import merge_bills, merge_into_buckets, read_buckets
 
 START = date(2025, 1, 1)
 
@@ -46,6 +46,31 @@ def test_merge_leaves_other_buckets(spark, tmp_path):
     assert sorted(map(tuple, read_buckets(spark, str(tmp_path)).collect()), key=str) == sorted(expected, key=str)
 
 
+def test_merge_shuffles_updates_only(spark, tmp_path):
+    combined = []
+
+    def combine(rows):
+        combined.append(rows)
+        return latest_rows(rows, "id", "at")
+
+    for at in (1, 2):
+        updates = spark.createDataFrame([(i, at) for i in range(at, 20)], "id long, at long")
+        merge_into_buckets(str(tmp_path), updates, "id", combine, buckets=4)
+    merged = combined[2:]  # the first two are the updates
+    assert len(merged) == 4 and all(rows.rdd.getNumPartitions() == 1 for rows in merged)
+    assert not any("Exchange" in latest_rows(rows, "id", "at")._jdf.queryExecution().executedPlan().toString() for rows in merged)
+    assert not list(tmp_path.glob("updates/*"))
+    assert sorted(map(tuple, read_buckets(spark, str(tmp_path)).collect())) == [(1, 1)] + [(i, 2) for i in range(2, 20)]
+
+
+def test_merged_bills_are_whole_rows_in_any_order(spark, tmp_path):
+    bills = [bill(1, 3, 30), bill(1, 5, None), bill(2, 1, 10), bill(1, 3, 30)]
+    for part in (bills[1:2], bills[:1] + bills[2:], bills):
+        merge_bills(str(tmp_path), spark.createDataFrame(part, "admission_id long, billed_at timestamp, net_revenue_idr long"))
+    rows = read_buckets(spark, str(tmp_path)).select("admission_id", "net_revenue_idr").collect()
+    assert sorted(map(tuple, rows)) == [(1, None), (2, 10)]
+
+
 def test_stopped_merge_is_run_again(spark, tmp_path):
     def merge(pairs):
         merge_into_buckets(str(tmp_path), spark.createDataFrame(pairs, "id long, at long"), "id",
