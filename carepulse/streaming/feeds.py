@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from carepulse.operators.versions import latest_versions
+from carepulse.operators.versions import latest_rows
 from carepulse.sources.tables import ADMISSIONS_SCHEMA, BILLING_SCHEMA
 from carepulse.streaming.buckets import merge_into_buckets, read_buckets
 from carepulse.streaming.upsert import latest_version_number
@@ -73,7 +73,7 @@ def start_current_admissions(spark: SparkSession, feed: str, table: str, checkpo
     """
     def merge(batch: DataFrame, _: int) -> None:
         merge_into_buckets(table, batch, "admission_id",
-                           lambda rows: latest_versions(rows, "admission_id", "recorded_at"))
+                           lambda rows: latest_rows(rows, "admission_id", "recorded_at"))
 
     return _start(spark, feed, ADMISSIONS_SCHEMA, checkpoint, merge, files_per_batch, available_now)
 
