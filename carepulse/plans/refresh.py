@@ -28,7 +28,7 @@ from carepulse.sources.tables import INPUT_TABLES, scan_table
 
 @dataclass
 class Inputs:
-    """The tables a run works on; ``stays`` and ``bills`` are current versions."""
+    """The tables a run works on; ``stays`` and ``bills`` are current versions, and ``billed`` joins each stay to its bill."""
 
     admissions: DataFrame
     billing: DataFrame
@@ -38,15 +38,25 @@ class Inputs:
     patients: DataFrame
     stays: DataFrame
     bills: DataFrame
+    billed: DataFrame
 
 
 def materialise(spark: SparkSession, tables: dict[str, DataFrame], work: str) -> Inputs:
-    """Resolve current stays and bills once, write them to ``work`` and read them back."""
-    stays_path, bills_path = f"{work}/current_stays", f"{work}/current_bills"
-    current_stays(tables["admissions"]).write.mode("overwrite").parquet(stays_path)
-    current_bills(tables["billing"]).write.mode("overwrite").parquet(bills_path)
+    """Resolve current stays and bills once, write them joined to ``work`` and read them back.
+
+    The join keeps stays without a bill and bills without a stay, so one table holds both, and no report joins them again.
+    """
+    stays, bills = current_stays(tables["admissions"], whole=True), current_bills(tables["billing"], whole=True)
+    named = bills.select(*[F.col(c).alias(f"bill_{c}") for c in bills.columns], F.lit(True).alias("is_bill"))
+    (stays.withColumn("is_stay", F.lit(True))
+     .join(named, F.col("admission_id") == F.col("bill_admission_id"), "full_outer")
+     .write.mode("overwrite").parquet(f"{work}/stays_and_bills", compression="zstd"))
+    both = spark.read.parquet(f"{work}/stays_and_bills")
+    of_bill = {c: F.col(f"bill_{c}").alias(c) for c in bills.columns}
     return Inputs(**{name: tables[name] for name in INPUT_TABLES},
-                  stays=spark.read.parquet(stays_path), bills=spark.read.parquet(bills_path))
+                  stays=both.where("is_stay").select(*stays.columns),
+                  bills=both.where("is_bill").select(*of_bill.values()),
+                  billed=both.where("is_stay").select(*stays.columns, *[of_bill[c] for c in bills.columns if c not in stays.columns]))
 
 
 # The 28 admissions reports a refresh exports (the one-row summaries are shown, not exported).
@@ -90,19 +100,19 @@ SUMMARY_REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
 
 # The 13 revenue panels.
 PANELS: dict[str, Callable[[Inputs], DataFrame]] = {
-    "revenue_kpis": lambda i: P.revenue_kpis(i.stays, i.bills),
-    "revenue_by_month": lambda i: P.revenue_by_month(i.stays, i.bills),
-    "branch_scorecard": lambda i: P.branch_scorecard(i.branches, i.stays, i.bills),
-    "doctor_scorecard": lambda i: P.doctor_scorecard(i.doctors, i.stays, i.bills),
-    "department_scorecard": lambda i: P.department_scorecard(i.stays, i.bills),
-    "diagnosis_revenue": lambda i: P.diagnosis_revenue(i.stays, i.bills),
-    "room_revenue": lambda i: P.room_revenue(i.stays, i.bills),
+    "revenue_kpis": lambda i: P.revenue_kpis(i.billed, i.bills),
+    "revenue_by_month": lambda i: P.revenue_by_month(i.billed, i.bills),
+    "branch_scorecard": lambda i: P.branch_scorecard(i.branches, i.billed, i.bills),
+    "doctor_scorecard": lambda i: P.doctor_scorecard(i.doctors, i.billed, i.bills),
+    "department_scorecard": lambda i: P.department_scorecard(i.billed, i.bills),
+    "diagnosis_revenue": lambda i: P.diagnosis_revenue(i.billed, i.bills),
+    "room_revenue": lambda i: P.room_revenue(i.billed, i.bills),
     "payment_mix": lambda i: P.payment_mix(i.bills),
-    "referral_revenue": lambda i: P.referral_revenue(i.stays, i.bills),
-    "lifetime_value_segments": lambda i: P.lifetime_value_segments(i.stays, i.bills),
-    "branch_revenue_growth": lambda i: P.branch_revenue_growth(i.stays, i.bills, i.branches),
-    "specialty_revenue": lambda i: P.specialty_revenue(i.doctors, i.stays, i.bills),
-    "bed_utilization": lambda i: P.bed_utilization(i.branches, i.stays, i.bills),
+    "referral_revenue": lambda i: P.referral_revenue(i.billed, i.bills),
+    "lifetime_value_segments": lambda i: P.lifetime_value_segments(i.billed, i.bills),
+    "branch_revenue_growth": lambda i: P.branch_revenue_growth(i.billed, i.bills, i.branches),
+    "specialty_revenue": lambda i: P.specialty_revenue(i.doctors, i.billed, i.bills),
+    "bed_utilization": lambda i: P.bed_utilization(i.branches, i.billed, i.bills),
 }
 
 # Chart datasets, kept as tables next to the exports.
@@ -112,8 +122,8 @@ CHARTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "busiest_branches": lambda i: C.busiest_branches(i.stays),
     "branches_by_emergency_rate": lambda i: C.branches_by_emergency_rate(i.stays),
     "busiest_doctors": lambda i: C.busiest_doctors(i.stays),
-    "top_revenue_diagnoses": lambda i: P.top_revenue_diagnoses(i.stays, i.bills),
-    "room_revenue_shares": lambda i: P.room_revenue_shares(i.stays, i.bills),
+    "top_revenue_diagnoses": lambda i: P.top_revenue_diagnoses(i.billed, i.bills),
+    "room_revenue_shares": lambda i: P.room_revenue_shares(i.billed, i.bills),
     "weekday_series": lambda i: C.weekday_series(i.stays),
 }
 
@@ -128,7 +138,9 @@ MANIFEST_SCHEMA = T.StructType([
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """One CSV folder with a header row; quotes inside values are doubled.
+    """One folder of gzipped CSV files with a header row; quotes inside values are doubled.
+
+    CSV readers unpack gzip on their own, and the files are several times smaller.
 
     Values are written exactly: Spark's writer would otherwise trim the
     blanks around text, and padded spellings are data here.
@@ -136,7 +148,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-     .csv(path))
+     .csv(path, compression="gzip"))
 
 
 def _in_parallel(tasks: list[Callable[[], tuple]], parallelism: int) -> list[tuple]:
@@ -249,14 +261,14 @@ def warehouse_report_run(spark: SparkSession, out: str, prefix: str = "") -> Dat
     """
     out = out.rstrip("/")
     tables = {name: scan_table(spark, f"{prefix}{name}") for name in WAREHOUSE_TABLES}
-    current_stays(tables["admissions"]).write.mode("overwrite").parquet(f"{out}/_work/current_stays")
+    current_stays(tables["admissions"], whole=True).write.mode("overwrite").parquet(f"{out}/_work/current_stays")
     stays = spark.read.parquet(f"{out}/_work/current_stays")
     outputs: dict[str, tuple[str, Make]] = {
         f"preview_{name}": ("preview", partial(Q.preview, df)) for name, df in tables.items()}
     outputs["column_types"] = ("schema", partial(Q.describe_schema, spark, tables))
     inputs = Inputs(admissions=tables["admissions"], billing=tables["billing"], branches=tables["branches"],
                     doctors=tables["doctors"], departments=tables["departments"], patients=None, stays=stays,
-                    bills=None)
+                    bills=None, billed=None)
     for group in (SUMMARY_REPORTS, EXPORTED_REPORTS):
         outputs.update({name: ("report", partial(fn, inputs)) for name, fn in group.items()})
     tasks = [_write_parquet(name, kind, make, f"{out}/{name}") for name, (kind, make) in outputs.items()]

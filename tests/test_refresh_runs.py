@@ -5,9 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
-from carepulse.plans import refresh
+from carepulse.plans import refresh, revenue_panels
 from carepulse.plans.admissions_reports import branch_activity
-from carepulse.operators.versions import current_stays
+from carepulse.operators.versions import current_bills, current_stays
 from carepulse.sources.tables import INPUT_TABLES, read_table, read_tables
 
 
@@ -50,3 +50,25 @@ def test_dashboard_refresh_writes_reports_charts_and_skips_what_is_empty(spark,
         if r.status == "written":
             reader = spark.read.option("header", True).csv if "/csv/" in r.path else spark.read.parquet
             assert reader(r.path).count() == r.rows > 0, r.table_name
+
+
+def test_stays_and_bills_are_joined_once(spark, odd, tmp_path):
+    tables = read_tables(spark, odd, INPUT_TABLES)
+    # A bill without a stay, and a stay without a bill.
+    tables["billing"] = tables["billing"].where("admission_id % 7 <> 0").unionByName(
+        tables["billing"].limit(1).selectExpr("-5L AS admission_id", "* EXCEPT (admission_id)"))
+    inputs = refresh.materialise(spark, tables, str(tmp_path))
+    stays, bills = current_stays(tables["admissions"]), current_bills(tables["billing"])
+    for got, expected in ((inputs.stays, stays), (inputs.bills, bills)):
+        assert got.schema.names == expected.schema.names
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    panel = revenue_panels.patient_lifetime_value(inputs.billed, inputs.bills)
+    assert "Join" not in panel._jdf.queryExecution().optimizedPlan().toString()
+    plain = revenue_panels.patient_lifetime_value(stays, bills)
+    assert panel.exceptAll(plain).count() == 0 and plain.exceptAll(panel).count() == 0
+
+
+def test_exports_are_compressed(spark, tmp_path):
+    refresh.write_csv(spark.range(100), f"{tmp_path}/ids")
+    assert {f.name.split(".", 1)[1] for f in tmp_path.glob("ids/part-*")} == {"csv.gz"}
+    assert spark.read.option("header", True).csv(f"{tmp_path}/ids").count() == 100
