@@ -345,14 +345,17 @@ def visit_segments(stays: DataFrame) -> DataFrame:
 
 
 def frequent_patients(stays: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` patients with most stays, with bed days, first and last visit and variety."""
+    """The ``n`` patients with most stays, with bed days, first and last visit and variety.
+
+    A patient's sets of diagnoses and branches are small. Counting distinct values would shuffle every stay once for each.
+    """
     per_patient = stays.groupBy("patient_id").agg(
         M.rows().alias("admissions"),
         F.sum(LOS).alias("bed_days"),
         F.min("admission_date").alias("first_visit"),
         F.max("admission_date").alias("last_visit"),
-        F.countDistinct("diagnosis_group").alias("diagnoses"),
-        F.countDistinct("branch_id").alias("branches"))
+        F.size(F.collect_set("diagnosis_group")).cast("long").alias("diagnoses"),
+        F.size(F.collect_set("branch_id")).cast("long").alias("branches"))
     return top_k(per_patient, [F.desc("admissions"), F.asc_nulls_last("patient_id")], n)
 
 

@@ -42,3 +42,7 @@ def test_results_survive_repartitioning(spark, odd, name, monkeypatch):
     monkeypatch.setattr(jobs, "read_table", lambda s, f, n: original(s, f, n).repartition(13))
     after = sorted(map(tuple, getattr(jobs, name)(spark, odd).collect()), key=str)
     assert before == after
+
+
+def test_frequent_patients_shuffle_each_stay_once(spark, sf0001):
+    assert "Expand" not in plan_text(jobs.frequent_patients(spark, sf0001))
