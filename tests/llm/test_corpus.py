@@ -10,8 +10,10 @@ import hashlib
 import itertools
 import os
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -254,6 +256,21 @@ def test_sample_keeps_rare_labels_and_counts_ids_once(spark):
     assert len(rows) == 100 and [r["text"] for r in rows if r["label"] == "rare"] == ["again 0"]
 
 
+def test_tagging_many_texts_takes_bounded_memory():
+    model = language_tags.LanguageModel(["de", "en"], np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64),
+                                        np.zeros((1 << language_tags.FEATURE_BITS, 2), dtype=np.float32), np.zeros((2, 2)))
+    texts = pa.array(["a few words " * 100] * 4_000)
+    batch = pa.RecordBatch.from_arrays([texts], names=[language_tags.WHOLE_TEXT])
+    tracemalloc.start()
+    try:
+        rows = sum(b.num_rows for b in language_tags.tag_batches([batch], model, []))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 4_000
+    assert most < 60e6
+
+
 def test_texts_without_spaces_and_texts_that_switch_language(spark, sf0001):
     # Made up: sentences in Japanese, written without spaces.
     rng = np.random.default_rng(8)
