@@ -20,9 +20,13 @@ from carepulse.functions.rounding import percent, ratio, round_double, scaled_qu
 from carepulse.operators.expand import explode_range, repeat_rows
 from carepulse.operators.ranking import small_rank, top_k
 from carepulse.operators.shares import growth_pct, with_previous, with_shares, with_totals
+from carepulse.session import written
 
 LOS = M.LOS
 
+#: Patient days that one task puts in order.
+_TASK_DAYS = 500_000
+
 
 # --------------------------------------------------------------- headline ---
 
@@ -363,11 +367,14 @@ def _patient_days(stays: DataFrame) -> DataFrame:
     """Stays per (patient, admission day) with the patient's previous admission day.
 
     Aggregating to days first bounds every patient's window by the calendar,
-    however many stays a patient has.
+    however many stays a patient has. The days are written and counted, so that
+    there are as many tasks as they need: such small rows compress well, and
+    Spark would give one task far more of them the more there are.
     """
-    days = stays.groupBy("patient_id", "admission_date").agg(M.rows().alias("__n"))
+    days = written(stays.groupBy("patient_id", "admission_date").agg(M.rows().alias("__n")), "patient_days")
     window = Window.partitionBy("patient_id").orderBy("admission_date")
-    return days.withColumn("previous_date", F.lag("admission_date").over(window))
+    return (days.repartition(days.count() // _TASK_DAYS + 1, "patient_id")
+            .withColumn("previous_date", F.lag("admission_date").over(window)))
 
 
 def revisit_gaps(stays: DataFrame) -> DataFrame:

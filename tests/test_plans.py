@@ -8,6 +8,7 @@ import io
 import pytest
 
 from carepulse import jobs
+from carepulse.plans import admissions_reports
 
 REPORTS = ["headline_counts", "operations_kpis", "branch_activity", "revisit_gaps", "running_admissions",
            "doctor_scorecard", "branch_scorecard", "readmissions_within_30_days", "daily_bed_census",
@@ -46,3 +47,10 @@ def test_results_survive_repartitioning(spark, odd, name, monkeypatch):
 
 def test_frequent_patients_shuffle_each_stay_once(spark, sf0001):
     assert "Expand" not in plan_text(jobs.frequent_patients(spark, sf0001))
+
+
+def test_patient_days_get_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(admissions_reports, "_TASK_DAYS", 20)
+    stays = spark.range(1_000).selectExpr("id % 500 AS patient_id", "date_add(DATE '2025-01-01', cast(id / 500 AS int)) AS admission_date")
+    assert admissions_reports.returner_stats(stays).rdd.getNumPartitions() == 51
+    assert admissions_reports.revisit_gaps(stays).count() == 500
