@@ -24,9 +24,12 @@ from pyspark.sql import functions as F
 from carepulse.operators.versions import latest_rows
 from carepulse.streaming.upsert import latest_version_number, read_current, write_version
 
-#: Buckets of a new table. Choose it so that one bucket fits a task.
+#: Least buckets of a new table.
 BUCKETS = 16
 
+#: Rows that a bucket of a new table gets at first. One task merges a bucket, so there is room for it to grow.
+BUCKET_ROWS = 250_000
+
 
 def _layout(spark: SparkSession, table: str) -> dict[int, int]:
     """The merge that last wrote each bucket. Empty buckets have merge 0."""
@@ -67,13 +70,16 @@ def _merge_bucket(spark: SparkSession, table: str, bucket: int, version: int, up
 
 
 def merge_into_buckets(table: str, updates: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame],
-                       buckets: int = BUCKETS) -> None:
+                       buckets: int | None = None) -> None:
     """Merges ``updates`` into the table. ``combine`` turns rows into one row per ``key``.
 
-    A table keeps the number of buckets that its first merge gave it.
+    A table keeps the number of buckets that its first merge gave it. Unless
+    ``buckets`` says how many, they follow from the number of rows in that merge.
     """
     spark, table = updates.sparkSession, table.rstrip("/")
-    layout = _layout(spark, table) or dict.fromkeys(range(buckets), 0)
+    layout = _layout(spark, table)
+    if not layout:
+        layout = dict.fromkeys(range(buckets or max(BUCKETS, updates.count() // BUCKET_ROWS)), 0)
     version = (latest_version_number(spark, table) or 0) + 1
     # A key with very many updates becomes one row here, before the buckets are put together.
     rows = combine(updates).withColumn("key_bucket", F.pmod(F.hash(key), F.lit(len(layout))))

@@ -10,7 +10,7 @@ of order, leave the same tables.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from carepulse.operators.versions import latest_rows
+from carepulse.operators.versions import latest_rows, latest_versions
 from carepulse.sources.tables import ADMISSIONS_SCHEMA, BILLING_SCHEMA
 from carepulse.streaming.buckets import merge_into_buckets, read_buckets
 from carepulse.streaming.upsert import latest_version_number
@@ -65,17 +65,22 @@ def _midnight(day: Column, days_later: int) -> Column:
 # ---------------------------------------------------------- current stays ---
 
 def start_current_admissions(spark: SparkSession, feed: str, table: str, checkpoint: str,
-                             files_per_batch: int = FILES_PER_BATCH, available_now: bool = True) -> StreamingQuery:
+                             files_per_batch: int = FILES_PER_BATCH, available_now: bool = True,
+                             columns: Sequence[str] | None = None) -> StreamingQuery:
     """Keep the current version of every stay: the row with the latest ``recorded_at``.
 
     Each micro-batch is merged into the table, where an older version never
-    replaces a newer one and re-sent copies change nothing.
+    replaces a newer one and re-sent copies change nothing. With ``columns``,
+    the table has only these, ``admission_id`` and ``recorded_at``.
     """
+    kept = {"admission_id", "recorded_at", *(columns or ADMISSIONS_SCHEMA.fieldNames())}
+    latest = latest_versions if columns else latest_rows
+
     def merge(batch: DataFrame, _: int) -> None:
-        merge_into_buckets(table, batch, "admission_id",
-                           lambda rows: latest_rows(rows, "admission_id", "recorded_at"))
+        merge_into_buckets(table, batch, "admission_id", lambda rows: latest(rows, "admission_id", "recorded_at"))
 
-    return _start(spark, feed, ADMISSIONS_SCHEMA, checkpoint, merge, files_per_batch, available_now)
+    schema = T.StructType([field for field in ADMISSIONS_SCHEMA if field.name in kept])
+    return _start(spark, feed, schema, checkpoint, merge, files_per_batch, available_now)
 
 
 def read_current_admissions(spark: SparkSession, table: str) -> DataFrame:
@@ -124,6 +129,10 @@ def branch_revenue(bills: DataFrame, stays: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("net_revenue_idr"), F.lit(0).cast("long")).alias("net")))
 
 
+#: Columns of a stay that ``overdue_bills`` reads.
+DUE_COLUMNS = ("admission_id", "branch_id", "discharge_date")
+
+
 def overdue_bills(stays: DataFrame, bills: DataFrame, days: int = 7) -> DataFrame:
     """Discharged stays that had no bill ``days`` days after discharge.
 
@@ -133,7 +142,7 @@ def overdue_bills(stays: DataFrame, bills: DataFrame, days: int = 7) -> DataFram
     """
     now = bills.agg(F.max("billed_at")).first()[0]
     return (stays.where(F.col("discharge_date").isNotNull())
-            .select("admission_id", "branch_id", "discharge_date", _midnight(F.col("discharge_date"), days).alias("due_at"))
+            .select(*DUE_COLUMNS, _midnight(F.col("discharge_date"), days).alias("due_at"))
             .where(F.col("due_at") <= F.lit(now).cast("timestamp"))
             .join(bills.select("admission_id", "first_billed_at"), "admission_id", "left")
             .where(F.col("first_billed_at").isNull() | (F.col("first_billed_at") >= F.col("due_at"))))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carepulse.operators.versions import latest_rows, latest_versions
 from carepulse.sources.tables import ADMISSIONS_SCHEMA, BILLING_SCHEMA
-from carepulse.streaming import feeds
+from carepulse.streaming import buckets, feeds
 from carepulse.streaming.buckets import merge_bills, merge_into_buckets, read_buckets
 
 START = date(2025, 1, 1)
@@ -46,6 +46,25 @@ def test_merge_leaves_other_buckets(spark, tmp_path):
     assert sorted(map(tuple, read_buckets(spark, str(tmp_path)).collect()), key=str) == sorted(expected, key=str)
 
 
+def test_larger_tables_get_more_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 10)
+    rows = spark.range(400).withColumn("at", F.lit(1))
+    for _ in range(2):  # the second merge keeps the buckets of the first
+        merge_into_buckets(str(tmp_path), rows, "id", lambda rows: latest_versions(rows, "id", "at"))
+        assert read_buckets(spark, str(tmp_path)).count() == 400
+    assert max(int(p.name.split("=")[1]) for p in Path(tmp_path, "rows", "v=2").glob("key_bucket=*")) > 30
+
+
+def test_current_stays_with_few_columns(spark, tmp_path):
+    feed, table = str(tmp_path / "feed"), str(tmp_path / "table")
+    for rows in ([stay(1, 0, 2, branch=2, discharged=3), stay(2, 0, 1)], [stay(1, 0, 1, branch=1, discharged=9), stay(2, 0, 3)]):
+        land(spark, ADMISSIONS_SCHEMA, rows, feed)
+        feeds.await_all(feeds.start_current_admissions(spark, feed, table, str(tmp_path / "progress"), columns=feeds.DUE_COLUMNS))
+    found = feeds.read_current_admissions(spark, table)
+    assert set(found.columns) == {*feeds.DUE_COLUMNS, "recorded_at"}
+    assert sorted(map(tuple, found.select(*feeds.DUE_COLUMNS).collect())) == [(1, 2, START + timedelta(3)), (2, 1, None)]
+
+
 def test_merge_shuffles_updates_only(spark, tmp_path):
     combined = []
 
